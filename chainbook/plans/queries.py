@@ -7,8 +7,9 @@ execution to Spark.  Source tables may hold repeated rows; they count once.
 Date parameters follow the original views: ``start`` opens the calendar,
 ``end`` is an inclusive cutoff (``None`` reads all history) and ``as_of``
 replaces the wall clock.  Unless given, ``as_of`` is the day after the newest
-block, computed lazily as a scalar subquery, so a report ends with its data
-instead of running on to today.
+block, so a report ends with its data instead of running on to today.  That
+day comes from one aggregate over the block timestamps, returned to the driver
+as a single date; a concrete date also bounds the calendar up front.
 """
 
 from __future__ import annotations
@@ -37,9 +38,10 @@ BOUNDED_SCAN_END = _dt.date(2015, 8, 6)
 SNAPSHOT_DAY = _dt.date(2015, 9, 18)
 
 
-def day_after_newest_block(blocks: DataFrame, time_col: str = "timestamp") -> Column:
-    """Scalar subquery: the UTC day after the newest block."""
-    return F.date_add(blocks.agg(F.max(utc_day(time_col))).scalar(), 1)
+def day_after_newest_block(blocks: DataFrame, time_col: str = "timestamp") -> _dt.date:
+    """The UTC day after the newest block (today when there are no blocks)."""
+    newest = blocks.agg(F.max(utc_day(time_col))).first()[0]
+    return _dt.date.today() if newest is None else newest + _dt.timedelta(days=1)
 
 
 def _as_of(spark: SparkSession, data_dir: str, as_of) -> Column | _dt.date:
@@ -242,12 +244,12 @@ def transfer_graph_pagerank(spark: SparkSession, data_dir: str, end=None) -> Dat
 def _chain_as_of(spark: SparkSession, data_dir: str, as_of):
     if as_of is not None:
         return as_of
-    newest = None
+    days = None
     for name in CHAIN_TABLES.values():
         table = read_table(spark, data_dir, name)
-        day = table.df.select(utc_day(table.time_col).alias("day"))
-        newest = day if newest is None else newest.unionByName(day)
-    return F.date_add(newest.agg(F.max("day")).scalar(), 1)
+        day = table.df.select(F.col(table.time_col).alias("timestamp"))
+        days = day if days is None else days.unionByName(day)
+    return day_after_newest_block(days)
 
 
 def chain_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

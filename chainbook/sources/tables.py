@@ -91,17 +91,30 @@ class SourceTable:
             return df if columns is None else df.select(*columns)
         if columns is None:
             return df.dropDuplicates([self.key])
-        if self.key in [c for c in columns if isinstance(c, str)]:
-            return df.select(*columns).dropDuplicates([self.key])
-        keyed = df.select(F.col(self.key).alias(COPY_KEY), *columns)
-        return keyed.dropDuplicates([COPY_KEY]).drop(COPY_KEY)
+        return self._distinct(df, columns)
+
+    def _distinct(self, df: DataFrame, columns, cluster: list[str] | None = None) -> DataFrame:
+        """Distinct ``(copy key, columns)`` rows, with the key dropped unless asked for.
+
+        Copies agree on every column, so grouping on the key together with the
+        projected columns keeps one row per key.  Grouping on plain columns
+        plans a hash aggregate with a map-side partial, unlike keeping the first
+        value of each column per key.
+        """
+        names = [c for c in columns if isinstance(c, str)]
+        extra = [] if self.key in names else [F.col(self.key).alias(COPY_KEY)]
+        projected = df.select(*columns, *extra)
+        if cluster:
+            projected = projected.repartition(*cluster)
+        distinct = projected.distinct()
+        return distinct.drop(COPY_KEY) if extra else distinct
 
     def clustered_rows(self, columns, cluster: list[str], where: Column | None = None, end=None) -> DataFrame:
         """Like :meth:`rows`, but hash-partitioned on ``cluster`` before de-duplicating.
 
-        Copies agree on every column, so ``cluster`` plus the copy key still
-        identifies a row and the de-duplication runs inside that partitioning.
-        A join or aggregate on ``cluster`` that follows needs no second exchange.
+        ``cluster`` is a subset of the distinct columns, so the de-duplication
+        runs inside that partitioning, and a join or aggregate on ``cluster``
+        that follows needs no second exchange.
         """
         if self.key is None:
             return self.rows(columns, where, end)
@@ -111,11 +124,7 @@ class SourceTable:
             df = df.where(bound)
         if where is not None:
             df = df.where(where)
-        names = [c for c in columns if isinstance(c, str)]
-        extra = [] if self.key in names else [F.col(self.key).alias(COPY_KEY)]
-        key = self.key if not extra else COPY_KEY
-        distinct = df.select(*columns, *extra).repartition(*cluster).dropDuplicates([*cluster, key])
-        return distinct.drop(COPY_KEY) if extra else distinct
+        return self._distinct(df, columns, cluster)
 
 
 def table_path(data_dir: str, name: str) -> str:
