@@ -15,6 +15,7 @@ as a single date; a concrete date also bounds the calendar up front.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ from chainbook.operators import ledger as led
 from chainbook.operators import mining as mine
 from chainbook.operators import quality as qual
 from chainbook.operators import supply as sup
-from chainbook.sources.tables import CHAIN_TABLES, chain_block_sources, eth_sources, read_table
+from chainbook.sources import ingest as ing
+from chainbook.sources.tables import CHAIN_TABLES, chain_block_sources, eth_sources, read_table, table_path
 
 DEFAULT_START = bal.DEFAULT_START
 # Cutoff of the block scan example: seven days after the first day, inclusive.
@@ -281,3 +283,36 @@ def block_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_fee_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     src = eth_sources(spark, data_dir)
     return qual.unmatched_fee_transactions(src.transactions, src.blocks)
+
+
+# Ingestion ---------------------------------------------------------------------
+
+
+def _ingest_eth(spark: SparkSession, data_dir: str, name: str, output_dir: str | None) -> DataFrame:
+    folder = output_dir or ing.scratch_folder(spark, f"ingest-{name}")
+    result = ing.ingest_eth_table(
+        spark, name, table_path(data_dir, name), os.path.join(folder, name), os.path.join(folder, f"{name}_quarantine")
+    )
+    return ing.read_ingested(spark, name, result.table_path)
+
+
+def ingest_eth_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean block table partitioned by day, written under ``output_dir`` (or the checkpoint folder)."""
+    return _ingest_eth(spark, data_dir, "eth_blocks", output_dir)
+
+
+def ingest_eth_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _ingest_eth(spark, data_dir, "eth_transactions", output_dir)
+
+
+def ingest_eth_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _ingest_eth(spark, data_dir, "eth_traces", output_dir)
+
+
+def ingest_chain_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    folder = output_dir or ing.scratch_folder(spark, "ingest-chain-blocks")
+    result = ing.ingest_chain_blocks(
+        spark, ing.chain_raw_paths(data_dir), os.path.join(folder, "chain_blocks"),
+        os.path.join(folder, "chain_blocks_quarantine"),
+    )
+    return ing.read_ingested_chain_blocks(spark, result.table_path)
