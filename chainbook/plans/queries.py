@@ -20,7 +20,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainbook.functions.columns import as_date, midnight_literal, utc_day
+from chainbook.functions.columns import as_date, midnight_literal, utc_day, wei_to_ether
 from chainbook.operators import balances as bal
 from chainbook.operators import chains as chn
 from chainbook.operators import edges as edg
@@ -31,6 +31,7 @@ from chainbook.operators import mining as mine
 from chainbook.operators import quality as qual
 from chainbook.operators import supply as sup
 from chainbook.sources import ingest as ing
+from chainbook.streaming import jobs
 from chainbook.sources.tables import CHAIN_TABLES, chain_block_sources, eth_sources, read_table, table_path
 
 DEFAULT_START = bal.DEFAULT_START
@@ -316,3 +317,58 @@ def ingest_chain_blocks(spark: SparkSession, data_dir: str, output_dir: str | No
         os.path.join(folder, "chain_blocks_quarantine"),
     )
     return ing.read_ingested_chain_blocks(spark, result.table_path)
+
+
+# Continuously maintained reports ----------------------------------------------
+
+
+def _stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    folder = ing.scratch_folder(spark, purpose)
+    return os.path.join(folder, "state"), os.path.join(folder, "checkpoint")
+
+
+def _ledger_paths(data_dir: str) -> dict[str, str]:
+    return {name: jobs.stream_path(data_dir, name) for name in ("eth_traces", "eth_transactions", "eth_blocks")}
+
+
+def streaming_rich_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balances kept current from the ledger streams, read after every available file is processed."""
+    state, checkpoint = _stream_folders(spark, "stream-rich-list")
+    balances = jobs.keep_rich_list(spark, _ledger_paths(data_dir), state, checkpoint)
+    return balances.select("address", wei_to_ether("balance").alias("balance"))
+
+
+def streaming_daily_balances(
+    spark: SparkSession, data_dir: str, start=DEFAULT_START, end=None, as_of=None
+) -> DataFrame:
+    state, checkpoint = _stream_folders(spark, "stream-daily-balances")
+    daily = jobs.keep_daily_balances(
+        spark, _ledger_paths(data_dir), state, checkpoint, _as_of(spark, data_dir, as_of), start, end
+    )
+    return daily.select("address", "date", wei_to_ether("balance").alias("balance"))
+
+
+def streaming_chain_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    state, checkpoint = _stream_folders(spark, "stream-chain-counts")
+    paths = {chain: jobs.stream_path(data_dir, name) for chain, name in CHAIN_TABLES.items()}
+    return jobs.keep_chain_daily_counts(spark, paths, state, checkpoint)
+
+
+def streaming_daily_issuance(spark: SparkSession, data_dir: str) -> DataFrame:
+    state, checkpoint = _stream_folders(spark, "stream-issuance")
+    return jobs.keep_supply(spark, jobs.stream_path(data_dir, "eth_traces"), state, checkpoint)
+
+
+def streaming_miner_daily_blocks(spark: SparkSession, data_dir: str, min_blocks: int = 2) -> DataFrame:
+    state, checkpoint = _stream_folders(spark, "stream-miner-blocks")
+    return jobs.keep_miner_daily_blocks(spark, jobs.stream_path(data_dir, "eth_blocks"), state, checkpoint, min_blocks)
+
+
+def streaming_transfer_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    state, checkpoint = _stream_folders(spark, "stream-edges")
+    return jobs.keep_transfer_edges(spark, jobs.stream_path(data_dir, "eth_transactions"), state, checkpoint)
+
+
+def streaming_daily_hashrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    state, checkpoint = _stream_folders(spark, "stream-hashrate")
+    return jobs.keep_daily_hashrate(spark, jobs.stream_path(data_dir, "eth_blocks"), state, checkpoint)
