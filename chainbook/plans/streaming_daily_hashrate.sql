@@ -1,0 +1,18 @@
+-- Daily hashrate a stream keeps once every block has arrived.
+-- DuckDB over views named after the source tables; copies count once.
+WITH
+blocks AS (SELECT DISTINCT * FROM eth_blocks),
+seq AS (SELECT number, hash, timestamp, difficulty, ROW_NUMBER() OVER (ORDER BY timestamp, number) AS rn FROM blocks),
+gaps AS (
+  SELECT later.number, later.timestamp AS block_time, later.difficulty,
+         (epoch_us(later.timestamp) - epoch_us(earlier.timestamp)) // 1000000 AS delta_block_time
+  FROM seq earlier JOIN seq later ON earlier.rn = later.rn - 1
+),
+stats AS (
+  SELECT CAST(timezone('UTC', block_time) AS DATE) AS day,
+         CAST(SUM(delta_block_time) AS DOUBLE) / COUNT(delta_block_time) AS daily_avg_block_time,
+         CAST(CAST(SUM(difficulty) AS VARCHAR) AS DOUBLE) / COUNT(difficulty) AS daily_avg_difficulty
+  FROM gaps GROUP BY 1
+)
+SELECT day AS date, (daily_avg_difficulty / NULLIF(daily_avg_block_time, 0)) * 1e-9 AS hashrate
+FROM stats
