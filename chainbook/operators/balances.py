@@ -203,3 +203,32 @@ def daily_active_addresses_approx(
     return estimate.join(exact, "date", "left").select(
         "date", F.coalesce("exact", "estimate").alias("active_addresses")
     )
+
+
+def daily_balances_float_order(sources: EthSources, start=DEFAULT_START, end=None, as_of=None) -> DataFrame:
+    """Daily balances with the floating-point arithmetic of the original views.
+
+    Each posting is scaled to ether as a double before anything is summed, the
+    daily sums and the running sum are double sums, and the sign filter sees
+    the rounded result, so an emptied account can end a hair below zero and
+    drop out.  Use :func:`daily_balances` for exact figures; this variant exists
+    to reproduce numbers produced the original way.  Double sums depend on the
+    order Spark adds partial sums in, so the last bits can differ run to run.
+    """
+    postings = ledger_amounts(sources, end).select(
+        "address", "block_timestamp", wei_to_ether("value").alias("value")
+    )
+    flows = postings.groupBy("address", utc_day("block_timestamp").alias("date")).agg(F.sum("value").alias("value"))
+    intervals = balance_intervals_float(flows, as_of).where(F.col("balance") >= 0)
+    return forward_fill(intervals, start, end, as_of).select("address", "date", "balance")
+
+
+def balance_intervals_float(flows: DataFrame, as_of=None) -> DataFrame:
+    """:func:`balance_intervals` over double amounts, without the exact decimal cast."""
+    w = Window.partitionBy("address").orderBy("date")
+    return flows.select(
+        "address",
+        "date",
+        F.sum("value").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("balance"),
+        F.coalesce(F.lead("date").over(w), resolve_as_of(as_of)).alias("next_date"),
+    )

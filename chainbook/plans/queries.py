@@ -372,3 +372,10 @@ def streaming_transfer_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_daily_hashrate(spark: SparkSession, data_dir: str) -> DataFrame:
     state, checkpoint = _stream_folders(spark, "stream-hashrate")
     return jobs.keep_daily_hashrate(spark, jobs.stream_path(data_dir, "eth_blocks"), state, checkpoint)
+
+
+def daily_balances_float_order(
+    spark: SparkSession, data_dir: str, start=DEFAULT_START, end=None, as_of=None
+) -> DataFrame:
+    """Daily balances summed in doubles posting by posting, as the original views do."""
+    return bal.daily_balances_float_order(eth_sources(spark, data_dir), start, end, _as_of(spark, data_dir, as_of))

@@ -121,3 +121,13 @@ def test_approximate_active_addresses_within_three_percent(spark, tables):
             assert got[day] == count
         else:
             assert abs(got[day] - count) <= 0.03 * count
+
+
+def test_float_order_balances_stay_close_to_exact(spark, tables):
+    exact = {(r.address, r.date): r.balance for r in queries.daily_balances(spark, tables).collect()}
+    floats = {(r.address, r.date): r.balance for r in queries.daily_balances_float_order(spark, tables).collect()}
+    # Rounding can only move rows whose exact balance is within rounding error of zero.
+    for key in set(exact) ^ set(floats):
+        assert abs(exact.get(key, floats.get(key))) < 1e-6
+    for key in set(exact) & set(floats):
+        assert floats[key] == pytest.approx(exact[key], rel=1e-9, abs=1e-6)
