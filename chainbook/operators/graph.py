@@ -91,14 +91,17 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-8,
+    tolerance: float = 5e-8,
     max_rounds: int = 1000,
 ) -> DataFrame:
     """PageRank over ``nodes(address)`` and weighted ``edges(src, dst, weight)``.
 
     Rank that reaches a node without out-edges is spread evenly over all nodes,
-    so the ranks always sum to 1.  Each round reads the previous ranks from a
-    checkpoint, so the plan stays one round deep however many rounds run.
+    so the ranks always sum to 1.  Each round is one join of the ranks with the
+    edges, one aggregate by target and one join back, written to a checkpoint,
+    so the plan stays one round deep however many rounds run.  A small
+    aggregate over that checkpoint returns the largest relative change and the
+    rank held by nodes without out-edges, which the next round spreads.
     Iteration stops once no rank changed by more than ``tolerance`` of its
     value; the distance to the fixed point is then at most about
     ``tolerance * damping / (1 - damping)``, relative.
@@ -110,26 +113,35 @@ def pagerank(
     links = checkpoint_reliably(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
     )
-    dangling = checkpoint_reliably(nodes.join(out_weight, nodes.address == out_weight.src, "left_anti"))
+    ranks = checkpoint_reliably(
+        nodes.join(out_weight, nodes.address == out_weight.src, "left").select(
+            "address", F.lit(1.0 / n).alias("rank"), F.col("src").isNull().alias("dangling")
+        )
+    )
+    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     teleport = (1.0 - damping) / n
-    ranks = checkpoint_reliably(nodes.select("address", F.lit(1.0 / n).alias("rank")))
     for _ in range(max_rounds):
-        dangling_mass = F.coalesce(ranks.join(dangling, "address", "left_semi").agg(F.sum("rank")).scalar(), F.lit(0.0))
         inflow = (
             ranks.join(links, ranks.address == links.src)
             .groupBy(F.col("dst").alias("address"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
         )
-        updated = F.lit(teleport) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling_mass / n)
+        spread = F.lit(teleport + damping * dangling_mass / n)
         step = checkpoint_reliably(
-            nodes.join(inflow, "address", "left")
-            .join(ranks.withColumnRenamed("rank", "previous"), "address")
-            .select("address", updated.alias("rank"), "previous")
+            ranks.join(inflow, "address", "left").select(
+                "address",
+                (spread + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+                "dangling",
+                F.col("rank").alias("previous"),
+            )
         )
-        ranks = step.select("address", "rank")
-        change = step.agg(F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank"))).first()[0]
+        ranks = step.drop("previous")
+        change, dangling_mass = step.agg(
+            F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
+        ).first()
         if change is None or change < tolerance:
-            return ranks
+            return ranks.drop("dangling")
     raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
 
 

@@ -1,0 +1,10 @@
+-- The earliest inflow of every address: time, payer and amount.
+-- DuckDB over views named after the source tables; copies count once.
+WITH
+traces AS (SELECT DISTINCT * FROM eth_traces),
+inflows AS (
+  SELECT to_address AS address, block_timestamp, trace_id, from_address, CAST(value AS HUGEINT) AS value,
+         ROW_NUMBER() OVER (PARTITION BY to_address ORDER BY block_timestamp, trace_id) AS n
+  FROM traces WHERE to_address IS NOT NULL AND status = 1 AND (call_type IS NULL OR call_type NOT IN ('delegatecall', 'callcode', 'staticcall'))
+)
+SELECT address, block_timestamp AS funded_at, from_address AS funder, CAST(CAST(value AS VARCHAR) AS DOUBLE) * 1e-18 AS amount_eth FROM inflows WHERE n = 1

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainbook.functions.columns import as_date, midnight_literal, utc_day, wei_to_ether
+from chainbook.operators import activity as act
 from chainbook.operators import balances as bal
 from chainbook.operators import chains as chn
 from chainbook.operators import edges as edg
@@ -379,3 +380,18 @@ def daily_balances_float_order(
 ) -> DataFrame:
     """Daily balances summed in doubles posting by posting, as the original views do."""
     return bal.daily_balances_float_order(eth_sources(spark, data_dir), start, end, _as_of(spark, data_dir, as_of))
+
+
+# Network activity ---------------------------------------------------------------
+
+
+def daily_fee_market(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
+    return act.daily_fee_market(eth_sources(spark, data_dir).transactions, end)
+
+
+def contract_creations_daily(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
+    return act.contract_creations_daily(eth_sources(spark, data_dir).traces, end)
+
+
+def address_first_funding(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
+    return act.address_first_funding(eth_sources(spark, data_dir).traces, end)

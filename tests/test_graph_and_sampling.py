@@ -131,3 +131,25 @@ def test_float_order_balances_stay_close_to_exact(spark, tables):
         assert abs(exact.get(key, floats.get(key))) < 1e-6
     for key in set(exact) & set(floats):
         assert floats[key] == pytest.approx(exact[key], rel=1e-9, abs=1e-6)
+
+
+def test_fee_market_quantiles_are_observed_values_of_the_right_rank(spark, tables):
+    rows = duckdb_rows(
+        "SELECT CAST(timezone('UTC', block_timestamp) AS DATE) AS date, gas_price "
+        "FROM (SELECT DISTINCT * FROM eth_transactions)",
+        tables,
+    )[1]
+    prices = defaultdict(list)
+    for day, price in rows:
+        prices[day].append(price)
+    got = queries.daily_fee_market(spark, tables).collect()
+    assert {r.date for r in got} == set(prices)
+    for r in got:
+        values = sorted(prices[r.date])
+        assert r.transactions == len(values)
+        for q, value in ((0.5, r.median_gas_price), (0.9, r.p90_gas_price)):
+            assert value in values
+            below = sum(v < value for v in values)
+            at_most = sum(v <= value for v in values)
+            target = q * len(values)
+            assert below - 1 <= target <= at_most + 1
