@@ -1,0 +1,243 @@
+"""FarmHash Fingerprint64 of strings, the hash hosted SQL warehouses expose as ``FARM_FINGERPRINT``.
+
+Spark has no built-in for it, so sample buckets that must pick the same
+members as a hosted ``MOD(ABS(FARM_FINGERPRINT(address)), 10^8)`` are computed
+here, in an Arrow-batched pandas UDF.  Strings of 33 to 64 UTF-8 bytes (every
+``0x`` + 40-hex-digit address) are hashed column-wise with numpy; other
+lengths go through the scalar version, which covers every length.
+
+The algorithm is the public FarmHash ``Fingerprint64`` (farmhashna ``Hash64``);
+the constants below are its published multipliers.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType
+
+# FarmHash multipliers k0, k1 and k2.
+K0 = 0xC3A5C85C97CB3127
+K1 = 0xB492B66FBE98F273
+K2 = 0x9AE16A3B2F90404F
+MASK = (1 << 64) - 1
+BUCKETS = 100_000_000
+
+
+# Scalar version, every length -------------------------------------------------
+
+
+def _fetch64(s: bytes, i: int) -> int:
+    return int.from_bytes(s[i:i + 8], "little")
+
+
+def _fetch32(s: bytes, i: int) -> int:
+    return int.from_bytes(s[i:i + 4], "little")
+
+
+def _rot(v: int, shift: int) -> int:
+    return v if shift == 0 else ((v >> shift) | (v << (64 - shift))) & MASK
+
+
+def _shift_mix(v: int) -> int:
+    return v ^ (v >> 47)
+
+
+def _len16(u: int, v: int, mul: int) -> int:
+    a = ((u ^ v) * mul) & MASK
+    a ^= a >> 47
+    b = ((v ^ a) * mul) & MASK
+    b ^= b >> 47
+    return (b * mul) & MASK
+
+
+def _len0to16(s: bytes) -> int:
+    n = len(s)
+    if n >= 8:
+        mul = K2 + n * 2
+        a = (_fetch64(s, 0) + K2) & MASK
+        b = _fetch64(s, n - 8)
+        c = (_rot(b, 37) * mul + a) & MASK
+        d = ((_rot(a, 25) + b) * mul) & MASK
+        return _len16(c, d, mul)
+    if n >= 4:
+        mul = K2 + n * 2
+        return _len16((n + (_fetch32(s, 0) << 3)) & MASK, _fetch32(s, n - 4), mul)
+    if n > 0:
+        y = s[0] + (s[n >> 1] << 8)
+        z = n + (s[n - 1] << 2)
+        return (_shift_mix(((y * K2) ^ (z * K0)) & MASK) * K2) & MASK
+    return K2
+
+
+def _len17to32(s: bytes) -> int:
+    n = len(s)
+    mul = K2 + n * 2
+    a = (_fetch64(s, 0) * K1) & MASK
+    b = _fetch64(s, 8)
+    c = (_fetch64(s, n - 8) * mul) & MASK
+    d = (_fetch64(s, n - 16) * K2) & MASK
+    return _len16((_rot((a + b) & MASK, 43) + _rot(c, 30) + d) & MASK, (a + _rot((b + K2) & MASK, 18) + c) & MASK, mul)
+
+
+def _len33to64(s: bytes) -> int:
+    n = len(s)
+    mul = K2 + n * 2
+    a = (_fetch64(s, 0) * K2) & MASK
+    b = _fetch64(s, 8)
+    c = (_fetch64(s, n - 8) * mul) & MASK
+    d = (_fetch64(s, n - 16) * K2) & MASK
+    y = (_rot((a + b) & MASK, 43) + _rot(c, 30) + d) & MASK
+    z = _len16(y, (a + _rot((b + K2) & MASK, 18) + c) & MASK, mul)
+    e = (_fetch64(s, 16) * mul) & MASK
+    f = _fetch64(s, 24)
+    g = ((y + _fetch64(s, n - 32)) * mul) & MASK
+    h = ((z + _fetch64(s, n - 24)) * mul) & MASK
+    return _len16((_rot((e + f) & MASK, 43) + _rot(g, 30) + h) & MASK, (e + _rot((f + a) & MASK, 18) + g) & MASK, mul)
+
+
+def _weak32(s: bytes, i: int, a: int, b: int) -> tuple[int, int]:
+    w, x, y, z = (_fetch64(s, i + k) for k in (0, 8, 16, 24))
+    a = (a + w) & MASK
+    b = _rot((b + a + z) & MASK, 21)
+    c = a
+    a = (a + x + y) & MASK
+    b = (b + _rot(a, 44)) & MASK
+    return (a + z) & MASK, (b + c) & MASK
+
+
+def fingerprint64_bytes(s: bytes) -> int:
+    """Unsigned 64-bit FarmHash Fingerprint64 of ``s``."""
+    n = len(s)
+    if n <= 16:
+        return _len0to16(s)
+    if n <= 32:
+        return _len17to32(s)
+    if n <= 64:
+        return _len33to64(s)
+    seed = 81
+    x = seed
+    y = (seed * K1 + 113) & MASK
+    z = (_shift_mix((y * K2 + 113) & MASK) * K2) & MASK
+    v, w = (0, 0), (0, 0)
+    x = (x * K2 + _fetch64(s, 0)) & MASK
+    end = ((n - 1) // 64) * 64
+    last64 = n - 64
+    i = 0
+    while True:
+        x = (_rot((x + y + v[0] + _fetch64(s, i + 8)) & MASK, 37) * K1) & MASK
+        y = (_rot((y + v[1] + _fetch64(s, i + 48)) & MASK, 42) * K1) & MASK
+        x ^= w[1]
+        y = (y + v[0] + _fetch64(s, i + 40)) & MASK
+        z = (_rot((z + w[0]) & MASK, 33) * K1) & MASK
+        v = _weak32(s, i, (v[1] * K1) & MASK, (x + w[0]) & MASK)
+        w = _weak32(s, i + 32, (z + w[1]) & MASK, (y + _fetch64(s, i + 16)) & MASK)
+        z, x = x, z
+        i += 64
+        if i == end:
+            break
+    mul = K1 + ((z & 0xFF) << 1)
+    i = last64
+    w = ((w[0] + ((n - 1) & 63)) & MASK, w[1])
+    v = ((v[0] + w[0]) & MASK, v[1])
+    w = ((w[0] + v[0]) & MASK, w[1])
+    x = (_rot((x + y + v[0] + _fetch64(s, i + 8)) & MASK, 37) * mul) & MASK
+    y = (_rot((y + v[1] + _fetch64(s, i + 48)) & MASK, 42) * mul) & MASK
+    x ^= (w[1] * 9) & MASK
+    y = (y + v[0] * 9 + _fetch64(s, i + 40)) & MASK
+    z = (_rot((z + w[0]) & MASK, 33) * mul) & MASK
+    v = _weak32(s, i, (v[1] * mul) & MASK, (x + w[0]) & MASK)
+    w = _weak32(s, i + 32, (z + w[1]) & MASK, (y + _fetch64(s, i + 16)) & MASK)
+    z, x = x, z
+    return _len16(
+        (_len16(v[0], w[0], mul) + _shift_mix(y) * K0 + z) & MASK,
+        (_len16(v[1], w[1], mul) + x) & MASK,
+        mul,
+    )
+
+
+def fingerprint64(text: str) -> int:
+    """Signed 64-bit Fingerprint64 of the UTF-8 bytes of ``text``, as the hosted function returns it."""
+    h = fingerprint64_bytes(text.encode("utf-8"))
+    return h - (1 << 64) if h >> 63 else h
+
+
+# Column-wise version for 33-64 bytes -------------------------------------------
+
+
+def _u(v: int) -> np.uint64:
+    return np.uint64(v)
+
+
+def _vrot(v: np.ndarray, shift: int) -> np.ndarray:
+    return (v >> _u(shift)) | (v << _u(64 - shift))
+
+
+def _vlen16(u: np.ndarray, v: np.ndarray, mul: np.uint64) -> np.ndarray:
+    a = (u ^ v) * mul
+    a ^= a >> _u(47)
+    b = (v ^ a) * mul
+    b ^= b >> _u(47)
+    return b * mul
+
+
+def _vlen33to64(rows: np.ndarray) -> np.ndarray:
+    """Fingerprints of the rows of an ``(m, n)`` byte matrix, 33 <= n <= 64."""
+    n = rows.shape[1]
+
+    def fetch(i):
+        return np.ascontiguousarray(rows[:, i:i + 8]).view("<u8").ravel()
+
+    mul = _u(K2 + n * 2)
+    k2 = _u(K2)
+    a = fetch(0) * k2
+    b = fetch(8)
+    c = fetch(n - 8) * mul
+    d = fetch(n - 16) * k2
+    y = _vrot(a + b, 43) + _vrot(c, 30) + d
+    z = _vlen16(y, a + _vrot(b + k2, 18) + c, mul)
+    e = fetch(16) * mul
+    f = fetch(24)
+    g = (y + fetch(n - 32)) * mul
+    h = (z + fetch(n - 24)) * mul
+    return _vlen16(_vrot(e + f, 43) + _vrot(g, 30) + h, e + _vrot(f + a, 18) + g, mul)
+
+
+def _unsigned_fingerprints(encoded: list[bytes]) -> np.ndarray:
+    out = np.zeros(len(encoded), dtype=np.uint64)
+    lengths = np.fromiter((len(s) for s in encoded), dtype=np.int64, count=len(encoded))
+    for n in np.unique(lengths):
+        idx = np.flatnonzero(lengths == n)
+        if 33 <= n <= 64:
+            matrix = np.frombuffer(b"".join(encoded[i] for i in idx), dtype=np.uint8).reshape(len(idx), int(n))
+            out[idx] = _vlen33to64(matrix)
+        else:
+            out[idx] = [fingerprint64_bytes(encoded[i]) for i in idx]
+    return out
+
+
+def fingerprint_buckets(values: pd.Series, buckets: int = BUCKETS) -> pd.Series:
+    """``MOD(ABS(FARM_FINGERPRINT(v)), buckets)`` per value; null stays null."""
+    present = values.notna().to_numpy()
+    encoded = [v.encode("utf-8") for v in values[present]]
+    unsigned = _unsigned_fingerprints(encoded)
+    # The magnitude of the signed value: two's complement negation of the negative ones.
+    negative = (unsigned >> _u(63)) == _u(1)
+    magnitude = np.where(negative, ~unsigned + _u(1), unsigned)
+    result = pd.Series(pd.array([None] * len(values), dtype="Int64"), index=values.index)
+    result[present] = (magnitude % _u(buckets)).astype(np.int64)
+    return result
+
+
+@pandas_udf(LongType())
+def _fingerprint_bucket_udf(values: pd.Series) -> pd.Series:
+    return fingerprint_buckets(values)
+
+
+def fingerprint_bucket(column) -> Column:
+    """Bucket in [0, 10^8) of a string column by its Fingerprint64; null for null."""
+    col = F.col(column) if isinstance(column, str) else column
+    return _fingerprint_bucket_udf(col.cast("string"))

@@ -1,0 +1,108 @@
+"""The Fingerprint64 helper and the Gini over the hosted-hash sample.
+
+The hash is checked against the FarmHash Fingerprint64 that Guava (shipped
+with Spark) implements; the sampled Gini against a brute-force pandas version
+built from the daily balances.
+"""
+
+from __future__ import annotations
+
+import os
+import random
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from chainbook.functions.fingerprint import _unsigned_fingerprints, fingerprint64, fingerprint_bucket
+from chainbook.operators import balances as bal
+from chainbook.operators import inequality as ineq
+from chainbook.plans import queries
+from chainbook.sources.tables import eth_sources
+
+
+def _guava(spark):
+    return spark.sparkContext._jvm.com.google.common.hash.Hashing.farmHashFingerprint64()
+
+
+def _strings():
+    rng = random.Random(11)
+    alphabet = "0123456789abcdefXYZé "
+    out = ["", "a", "ab", "abc", "0x" + "0" * 40]
+    for n in list(range(1, 140)) + [191, 192, 193, 256, 500]:
+        out.append("".join(rng.choice(alphabet) for _ in range(n)))
+    return out
+
+
+def test_fingerprint_matches_guava_on_every_length(spark):
+    guava = _guava(spark)
+    strings = _strings()
+    expected = [guava.hashBytes(bytearray(s.encode("utf-8"))).asLong() for s in strings]
+    assert [fingerprint64(s) for s in strings] == expected
+    columnwise = _unsigned_fingerprints([s.encode("utf-8") for s in strings]).view(np.int64).tolist()
+    assert columnwise == expected
+
+
+def test_fingerprint_bucket_column(spark):
+    guava = _guava(spark)
+    rng = random.Random(5)
+    addresses = ["0x" + "".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(300)]
+    df = spark.createDataFrame([(a,) for a in addresses] + [(None,)], "address string")
+    got = {r.address: r.bucket for r in df.select("address", fingerprint_bucket("address").alias("bucket")).collect()}
+    assert got.pop(None) is None
+    for a in addresses:
+        assert got[a] == abs(guava.hashBytes(bytearray(a.encode())).asLong()) % 100_000_000
+
+
+def _brute_force_gini(spark, data_dir, sample_size, as_of):
+    guava = _guava(spark)
+    daily = bal.daily_balances_wei(eth_sources(spark, data_dir), as_of=as_of).toPandas()
+    counts = daily.groupby("date").size().rename("n0")
+    daily = daily.join(counts, on="date")
+    addresses = daily["address"].dropna().unique()
+    buckets = {a: abs(guava.hashBytes(bytearray(a.encode())).asLong()) % 100_000_000 for a in addresses}
+    daily = daily[daily["address"].notna()].copy()
+    daily["bucket"] = daily["address"].map(buckets)
+    kept = daily[daily["bucket"] / 1e8 <= sample_size / daily["n0"]]
+    out = {}
+    for day, group in kept.groupby("date"):
+        b = sorted((int(v) for v in group["balance"]), reverse=True)
+        total = sum(b)
+        if total > 0:
+            weighted = sum(v * (2 * r - 1) for r, v in enumerate(b, start=1))
+            out[day] = 1 - weighted / (len(b) * total)
+    return out
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_host_sample_gini_matches_brute_force(spark, tables):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    as_of = queries.day_after_newest_block(spark.read.parquet(os.path.join(data_dir, "eth_blocks.parquet")))
+    sample_size = 40
+    expected = _brute_force_gini(spark, data_dir, sample_size, as_of)
+    got = {r.date: r.gini for r in ineq.daily_gini_host_sample(
+        eth_sources(spark, data_dir), sample_size, as_of=as_of).collect()}
+    assert set(got) == set(expected)
+    for day, value in expected.items():
+        assert got[day] == pytest.approx(value, rel=1e-9, abs=1e-12)
+
+
+def test_host_sample_keeps_everyone_on_small_days(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    counts = {r.date: r.address_count for r in queries.daily_address_counts(spark, data_dir).collect()}
+    exact = {r.date: r.gini for r in queries.daily_gini_exact(spark, data_dir).collect()}
+    sampled = queries.daily_gini_host_sample(spark, data_dir)
+    assert sampled.columns == ["date", "gini"]
+    rows = sampled.collect()
+    assert [r.date for r in rows] == sorted(r.date for r in rows)
+    small = [r for r in rows if counts[r.date] <= 10_000]
+    assert small
+    for r in small:
+        assert r.gini == pytest.approx(exact[r.date], rel=1e-9)
+
+
+def test_fingerprint_bucket_of_missing_values_is_null():
+    from chainbook.functions.fingerprint import fingerprint_buckets
+
+    out = fingerprint_buckets(pd.Series(["0x" + "ab" * 20, None, "x"]))
+    assert out.isna().tolist() == [False, True, False]
