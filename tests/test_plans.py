@@ -11,7 +11,7 @@ from chainbook.plans import queries
 # Queries that run jobs while being built (iterative graph algorithms, writers,
 # streams) or that need a checkpoint; their per-round plans are checked elsewhere.
 BUILT_EAGERLY = {"transfer_graph_components", "transfer_graph_pagerank", "ranked_daily_balances", "daily_gini_exact",
-                 "gini_sample", "daily_gini"}
+                 "gini_sample", "daily_gini", "daily_gini_host_sample"}
 BATCH_QUERIES = sorted(
     name for name in dir(queries)
     if not name.startswith("_") and callable(getattr(queries, name))
@@ -50,3 +50,11 @@ def test_daily_balances_explode_intervals_instead_of_range_joins(spark, sf001):
     text = plan(queries.daily_balances(spark, sf001))
     assert "Generate explode" in text
     assert "NestedLoop" not in text
+
+
+def test_host_sample_hashes_in_arrow_batches(spark, sf001):
+    """The fingerprint is the one Python step: Arrow-batched, applied before intervals become daily rows."""
+    text = plan(queries.daily_gini_host_sample(spark, sf001))
+    assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
+    assert not any(node in text for node in LOOP_JOINS)
+    assert text.index("Generate explode") < text.index("ArrowEvalPython")
