@@ -232,3 +232,54 @@ def balance_intervals_float(flows: DataFrame, as_of=None) -> DataFrame:
         F.sum("value").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("balance"),
         F.coalesce(F.lead("date").over(w), resolve_as_of(as_of)).alias("next_date"),
     )
+
+
+def dormant_balance_report(
+    sources: EthSources, idle_days: int = 30, start=DEFAULT_START, end=None, as_of=None
+) -> DataFrame:
+    """Per day, how many addresses with a non-negative balance have had no posting for ``idle_days`` days or more.
+
+    An address's balance interval ``[date, next_date)`` starts on its last
+    active day, so on day ``d`` of the interval the address has been idle for
+    ``d - date`` days: it is dormant on ``[date + idle_days, next_date)``,
+    clipped to the report window.  Each clipped span adds its address and
+    balance on its first day and removes them the day after its last; summing
+    these changes per day (a table bounded by the calendar) and running the sum
+    over the days gives every day's totals without one row per address and
+    day.  Rows: ``date, dormant_addresses, dormant_eth``, on days with at least
+    one dormant address.
+    """
+    start = as_date(start) or DEFAULT_START
+    intervals = ledger_intervals(sources, end, as_of).where(F.col("balance") >= 0)
+    lo = F.greatest(F.date_add(F.col("date"), idle_days), F.lit(start))
+    hi = F.least(F.date_sub(F.col("next_date"), 1), window_last_day(end, as_of))
+    spans = intervals.select("balance", lo.alias("lo"), hi.alias("hi")).where(F.col("lo") <= F.col("hi"))
+    marks = spans.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("lo").alias("day"), F.lit(1).cast("long").alias("n"), F.col("balance").alias("b")),
+                F.struct(
+                    F.date_add(F.col("hi"), 1).alias("day"),
+                    F.lit(-1).cast("long").alias("n"),
+                    (-F.col("balance")).cast(WEI).alias("b"),
+                ),
+            )
+        ).alias("m")
+    )
+    changes = marks.groupBy(F.col("m.day").alias("day")).agg(
+        F.sum("m.n").alias("n"), F.sum("m.b").cast(WEI).alias("b")
+    )
+    # One row per distinct change day: the calendar bounds this window.
+    by_day = Window.orderBy("day")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = changes.select(
+        "day",
+        F.sum("n").over(upto).cast("long").alias("dormant_addresses"),
+        F.sum("b").over(upto).cast(WEI).alias("dormant_wei"),
+        F.lead("day").over(by_day).alias("next_day"),
+    ).where(F.col("dormant_addresses") > 0)
+    return running.select(
+        F.explode(F.sequence(F.col("day"), F.date_sub(F.col("next_day"), 1))).alias("date"),
+        "dormant_addresses",
+        wei_to_ether("dormant_wei").alias("dormant_eth"),
+    ).orderBy("date")

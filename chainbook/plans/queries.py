@@ -116,6 +116,14 @@ def negative_balance_report(
     return bal.negative_balance_report(eth_sources(spark, data_dir), start, end, _as_of(spark, data_dir, as_of))
 
 
+def dormant_balance_report(
+    spark: SparkSession, data_dir: str, idle_days: int = 30, start=DEFAULT_START, end=None, as_of=None
+) -> DataFrame:
+    return bal.dormant_balance_report(
+        eth_sources(spark, data_dir), idle_days, start, end, _as_of(spark, data_dir, as_of)
+    )
+
+
 def rich_list(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
     return bal.rich_list(eth_sources(spark, data_dir), end)
 
@@ -219,6 +227,10 @@ def miner_daily_rewards(spark: SparkSession, data_dir: str, end=None) -> DataFra
     return mine.miner_daily_rewards(eth_sources(spark, data_dir), end)
 
 
+def miner_fee_share_daily(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
+    return mine.miner_fee_share_daily(eth_sources(spark, data_dir), end)
+
+
 # Transfer graph ----------------------------------------------------------------
 
 
