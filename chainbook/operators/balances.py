@@ -283,3 +283,76 @@ def dormant_balance_report(
         "dormant_addresses",
         wei_to_ether("dormant_wei").alias("dormant_eth"),
     ).orderBy("date")
+
+
+# Age bands in days since an address's first ledger day: [lower, upper), upper None = open.
+AGE_BANDS = ((0, 30), (30, 180), (180, 365), (365, 730), (730, None))
+
+
+def address_age_distribution(
+    sources: EthSources, start=DEFAULT_START, end=None, as_of=None, bands=AGE_BANDS
+) -> DataFrame:
+    """Per day and age band: holders with a non-negative balance and the ether they hold.
+
+    An address's age on day ``d`` is ``d`` minus its first active day.  Its
+    balance interval ``[date, next_date)`` meets each band ``[lower, upper)``
+    on one contiguous span of days, ``[first + lower, first + upper)``
+    clipped to the interval and the window, so each interval yields at most one
+    span per band.  Spans add their holder and balance on their first day and
+    remove them after their last; the changes per band and day (bounded by the
+    calendar) are summed and run over the days, never forming one row per
+    address and day.  Rows: ``date, age_band, holders, ether``, on days where
+    the band has holders.
+    """
+    start = as_date(start) or DEFAULT_START
+    intervals = ledger_intervals(sources, end, as_of)
+    first = Window.partitionBy("address")
+    aged = intervals.withColumn("first_date", F.min("date").over(first)).where(F.col("balance") >= 0)
+    band_rows = F.array(*[
+        F.struct(
+            F.lit(f"{lower}-{upper}d" if upper is not None else f"{lower}d+").alias("age_band"),
+            F.lit(lower).alias("lower"),
+            F.lit(upper).cast("int").alias("upper"),
+        )
+        for lower, upper in bands
+    ])
+    banded = aged.select("balance", "date", "next_date", "first_date", F.explode(band_rows).alias("band"))
+    lo = F.greatest(F.col("date"), F.date_add(F.col("first_date"), F.col("band.lower")), F.lit(start))
+    band_end = F.date_sub(F.date_add(F.col("first_date"), F.col("band.upper")), 1)
+    hi = F.least(F.date_sub(F.col("next_date"), 1), window_last_day(end, as_of))
+    hi = F.when(F.col("band.upper").isNull(), hi).otherwise(F.least(hi, band_end))
+    spans = banded.select(F.col("band.age_band").alias("age_band"), "balance", lo.alias("lo"), hi.alias("hi")).where(
+        F.col("lo") <= F.col("hi")
+    )
+    marks = spans.select(
+        "age_band",
+        F.explode(
+            F.array(
+                F.struct(F.col("lo").alias("day"), F.lit(1).cast("long").alias("n"), F.col("balance").alias("b")),
+                F.struct(
+                    F.date_add(F.col("hi"), 1).alias("day"),
+                    F.lit(-1).cast("long").alias("n"),
+                    (-F.col("balance")).cast(WEI).alias("b"),
+                ),
+            )
+        ).alias("m"),
+    )
+    changes = marks.groupBy("age_band", F.col("m.day").alias("day")).agg(
+        F.sum("m.n").alias("n"), F.sum("m.b").cast(WEI).alias("b")
+    )
+    # One row per band and change day: the calendar and the band list bound each window.
+    by_day = Window.partitionBy("age_band").orderBy("day")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = changes.select(
+        "age_band",
+        "day",
+        F.sum("n").over(upto).cast("long").alias("holders"),
+        F.sum("b").over(upto).cast(WEI).alias("wei"),
+        F.lead("day").over(by_day).alias("next_day"),
+    ).where(F.col("holders") > 0)
+    return running.select(
+        F.explode(F.sequence(F.col("day"), F.date_sub(F.col("next_day"), 1))).alias("date"),
+        "age_band",
+        "holders",
+        wei_to_ether("wei").alias("ether"),
+    )
