@@ -10,6 +10,7 @@ covers; no range join and no nested-loop join is ever planned.
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -234,27 +235,18 @@ def balance_intervals_float(flows: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def dormant_balance_report(
-    sources: EthSources, idle_days: int = 30, start=DEFAULT_START, end=None, as_of=None
-) -> DataFrame:
-    """Per day, how many addresses with a non-negative balance have had no posting for ``idle_days`` days or more.
 
-    An address's balance interval ``[date, next_date)`` starts on its last
-    active day, so on day ``d`` of the interval the address has been idle for
-    ``d - date`` days: it is dormant on ``[date + idle_days, next_date)``,
-    clipped to the report window.  Each clipped span adds its address and
-    balance on its first day and removes them the day after its last; summing
-    these changes per day (a table bounded by the calendar) and running the sum
-    over the days gives every day's totals without one row per address and
-    day.  Rows: ``date, dormant_addresses, dormant_eth``, on days with at least
-    one dormant address.
+def span_totals(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key and day: how many ``[lo, hi]`` spans cover the day and their total ``balance`` in wei.
+
+    Each span adds one and its balance on ``lo`` and removes them on the day
+    after ``hi``.  The changes are summed per key and day (a table bounded by
+    the calendar times the keys) and run over the days, so no row per span and
+    day is ever formed.  Rows ``*keys, date, spans, wei`` on days with at
+    least one span.
     """
-    start = as_date(start) or DEFAULT_START
-    intervals = ledger_intervals(sources, end, as_of).where(F.col("balance") >= 0)
-    lo = F.greatest(F.date_add(F.col("date"), idle_days), F.lit(start))
-    hi = F.least(F.date_sub(F.col("next_date"), 1), window_last_day(end, as_of))
-    spans = intervals.select("balance", lo.alias("lo"), hi.alias("hi")).where(F.col("lo") <= F.col("hi"))
     marks = spans.select(
+        *keys,
         F.explode(
             F.array(
                 F.struct(F.col("lo").alias("day"), F.lit(1).cast("long").alias("n"), F.col("balance").alias("b")),
@@ -264,24 +256,48 @@ def dormant_balance_report(
                     (-F.col("balance")).cast(WEI).alias("b"),
                 ),
             )
-        ).alias("m")
+        ).alias("m"),
     )
-    changes = marks.groupBy(F.col("m.day").alias("day")).agg(
+    changes = marks.groupBy(*keys, F.col("m.day").alias("day")).agg(
         F.sum("m.n").alias("n"), F.sum("m.b").cast(WEI).alias("b")
     )
-    # One row per distinct change day: the calendar bounds this window.
-    by_day = Window.orderBy("day")
+    # One row per key and change day: the calendar and the key list bound each window.
+    by_day = (Window.partitionBy(*keys) if keys else Window).orderBy("day")
     upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = changes.select(
+        *keys,
         "day",
-        F.sum("n").over(upto).cast("long").alias("dormant_addresses"),
-        F.sum("b").over(upto).cast(WEI).alias("dormant_wei"),
+        F.sum("n").over(upto).cast("long").alias("spans"),
+        F.sum("b").over(upto).cast(WEI).alias("wei"),
         F.lead("day").over(by_day).alias("next_day"),
-    ).where(F.col("dormant_addresses") > 0)
+    ).where(F.col("spans") > 0)
     return running.select(
+        *keys,
         F.explode(F.sequence(F.col("day"), F.date_sub(F.col("next_day"), 1))).alias("date"),
-        "dormant_addresses",
-        wei_to_ether("dormant_wei").alias("dormant_eth"),
+        "spans",
+        "wei",
+    )
+
+
+def dormant_balance_report(
+    sources: EthSources, idle_days: int = 30, start=DEFAULT_START, end=None, as_of=None
+) -> DataFrame:
+    """Per day, how many addresses with a non-negative balance have had no posting for ``idle_days`` days or more.
+
+    An address's balance interval ``[date, next_date)`` starts on its last
+    active day, so on day ``d`` of the interval the address has been idle for
+    ``d - date`` days: it is dormant on ``[date + idle_days, next_date)``,
+    clipped to the report window.  :func:`span_totals` turns these spans into
+    daily totals.  Rows: ``date, dormant_addresses, dormant_eth``, by date, on
+    days with at least one dormant address.
+    """
+    start = as_date(start) or DEFAULT_START
+    intervals = ledger_intervals(sources, end, as_of).where(F.col("balance") >= 0)
+    lo = F.greatest(F.date_add(F.col("date"), idle_days), F.lit(start))
+    hi = F.least(F.date_sub(F.col("next_date"), 1), window_last_day(end, as_of))
+    spans = intervals.select("balance", lo.alias("lo"), hi.alias("hi")).where(F.col("lo") <= F.col("hi"))
+    return span_totals(spans, []).select(
+        "date", F.col("spans").alias("dormant_addresses"), wei_to_ether("wei").alias("dormant_eth")
     ).orderBy("date")
 
 
@@ -298,11 +314,9 @@ def address_age_distribution(
     balance interval ``[date, next_date)`` meets each band ``[lower, upper)``
     on one contiguous span of days, ``[first + lower, first + upper)``
     clipped to the interval and the window, so each interval yields at most one
-    span per band.  Spans add their holder and balance on their first day and
-    remove them after their last; the changes per band and day (bounded by the
-    calendar) are summed and run over the days, never forming one row per
-    address and day.  Rows: ``date, age_band, holders, ether``, on days where
-    the band has holders.
+    span per band; :func:`span_totals` turns the spans into daily totals.
+    Rows: ``date, age_band, holders, ether``, on days where the band has
+    holders.
     """
     start = as_date(start) or DEFAULT_START
     intervals = ledger_intervals(sources, end, as_of)
@@ -324,35 +338,42 @@ def address_age_distribution(
     spans = banded.select(F.col("band.age_band").alias("age_band"), "balance", lo.alias("lo"), hi.alias("hi")).where(
         F.col("lo") <= F.col("hi")
     )
-    marks = spans.select(
-        "age_band",
-        F.explode(
-            F.array(
-                F.struct(F.col("lo").alias("day"), F.lit(1).cast("long").alias("n"), F.col("balance").alias("b")),
-                F.struct(
-                    F.date_add(F.col("hi"), 1).alias("day"),
-                    F.lit(-1).cast("long").alias("n"),
-                    (-F.col("balance")).cast(WEI).alias("b"),
-                ),
-            )
-        ).alias("m"),
-    )
-    changes = marks.groupBy("age_band", F.col("m.day").alias("day")).agg(
-        F.sum("m.n").alias("n"), F.sum("m.b").cast(WEI).alias("b")
+    return span_totals(spans, ["age_band"]).select(
+        "date", "age_band", F.col("spans").alias("holders"), wei_to_ether("wei").alias("ether")
     )
-    # One row per band and change day: the calendar and the band list bound each window.
-    by_day = Window.partitionBy("age_band").orderBy("day")
-    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = changes.select(
-        "age_band",
-        "day",
-        F.sum("n").over(upto).cast("long").alias("holders"),
-        F.sum("b").over(upto).cast(WEI).alias("wei"),
-        F.lead("day").over(by_day).alias("next_day"),
-    ).where(F.col("holders") > 0)
-    return running.select(
-        F.explode(F.sequence(F.col("day"), F.date_sub(F.col("next_day"), 1))).alias("date"),
-        "age_band",
-        "holders",
-        wei_to_ether("wei").alias("ether"),
+
+
+def balance_band(balance) -> Column:
+    """Power-of-ten band of a non-negative wei balance in ether: ``0``, ``<0.001``, ``0.001-0.01``, ... ``>=1000000``.
+
+    Exact decimal comparisons against ten to the power ``k`` ether in wei.
+    """
+    col = F.col(balance) if isinstance(balance, str) else balance
+    edges = [(-3 + k, format(Decimal(10) ** (-3 + k), "f")) for k in range(10)]
+    def wei(exponent):
+        return F.lit(str(10 ** exponent)).cast(WEI)
+
+    expr = F.when(col == 0, F.lit("0")).when(col < wei(15), F.lit("<0.001"))
+    for (power, label), (_, upper_label) in zip(edges, edges[1:]):
+        expr = expr.when(col < wei(18 + power + 1), F.lit(f"{label}-{upper_label}"))
+    return expr.otherwise(F.lit(f">={edges[-1][1]}"))
+
+
+def address_balance_bands(sources: EthSources, start=DEFAULT_START, end=None, as_of=None) -> DataFrame:
+    """Per day and balance band (powers of ten of ether): holders with a non-negative balance and their ether.
+
+    A balance is constant over its interval, so each interval lies in one band
+    for its whole clipped span; :func:`span_totals` turns the spans into daily
+    totals.  Rows: ``date, balance_band, holders, ether``, on days where the
+    band has holders.
+    """
+    start = as_date(start) or DEFAULT_START
+    intervals = ledger_intervals(sources, end, as_of).where(F.col("balance") >= 0)
+    lo = F.greatest(F.col("date"), F.lit(start))
+    hi = F.least(F.date_sub(F.col("next_date"), 1), window_last_day(end, as_of))
+    spans = intervals.select(
+        balance_band("balance").alias("balance_band"), "balance", lo.alias("lo"), hi.alias("hi")
+    ).where(F.col("lo") <= F.col("hi"))
+    return span_totals(spans, ["balance_band"]).select(
+        "date", "balance_band", F.col("spans").alias("holders"), wei_to_ether("wei").alias("ether")
     )

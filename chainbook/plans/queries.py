@@ -130,6 +130,12 @@ def address_age_distribution(
     return bal.address_age_distribution(eth_sources(spark, data_dir), start, end, _as_of(spark, data_dir, as_of))
 
 
+def address_balance_bands(
+    spark: SparkSession, data_dir: str, start=DEFAULT_START, end=None, as_of=None
+) -> DataFrame:
+    return bal.address_balance_bands(eth_sources(spark, data_dir), start, end, _as_of(spark, data_dir, as_of))
+
+
 def rich_list(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
     return bal.rich_list(eth_sources(spark, data_dir), end)
 
