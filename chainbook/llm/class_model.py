@@ -175,7 +175,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     following = np.log10((pairs + 0.5) / (pairs.sum(axis=1, keepdims=True) + 0.5 * CLASSES))
     size_of = pairs.sum(axis=0)
-    rare_room = size_of[1] + 0.5 * (distinct - clustered + 1)
+    rare_room = size_of[1] + 0.5 * (max(distinct - clustered, 0) + 1)
     own_class = np.maximum(size_of[classes[:clustered]], 1)
     within = np.concatenate([np.log10(np.maximum(n_of[:clustered], 1) / own_class), np.log10((n_of[clustered:] + 0.5) / rare_room)])
     alone = np.log10(n_of + 0.5)

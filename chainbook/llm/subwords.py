@@ -136,6 +136,7 @@ class Lattice:
         count = np.bincount(source, minlength=len(total))
         self.last = np.cumsum(count)
         self.first = self.last - count
+        self.source, self.choices = source[order], count[source[order]]
         self.sum = np.concatenate(([0.0], np.cumsum(self.share)))
 
     def draw(self, at: np.ndarray, uniform: np.ndarray) -> np.ndarray:
@@ -181,10 +182,9 @@ class _Path:
     def __init__(self, lattice, edges, units, value, seed, draw, since=0, barred=()):
         logs = lattice.log_share[edges]
         before = np.cumsum(logs) - logs
-        source_size = lattice.last - lattice.first
-        source = np.searchsorted(lattice.last, edges, side="right")
+        source = lattice.source[edges]
         others = 1 - lattice.share[edges]
-        count = source_size[source] - 1
+        count = lattice.choices[edges] - 1
         if since < len(edges) and barred:
             others[since] -= lattice.share[list(barred)].sum()
             count[since] -= len(barred)
