@@ -11,68 +11,33 @@ partitions and packed again, until one partition is left.
 
 from __future__ import annotations
 
-import re
+import base64
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from chainbook.llm.text import text_bytes
 from chainbook.operators.ranking import checkpoint_reliably
 
 PIECES_PER_PARTITION = 20_000
-CACHED_WORDS = 400_000
 # Dual feasible functions that round sizes to multiples of 1/k, for these k.
 ROUNDINGS = range(1, 33)
-LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# How the vocabulary's texts are cut before pieces are merged.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer
-
-
-class WordEncoder:
-    """Token ids of whole texts, put together from the ids of their words.
-
-    A byte-level tokenizer always starts a new piece at a single space between
-    two visible characters, so what lies between such spaces can be encoded
-    once and remembered.  Ids are kept as little-endian 32-bit numbers.
-    """
-
-    def __init__(self, path: str):
-        self.tokenizer = _tokenizer(path)
-        self.known: dict[str, bytes | None] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch([" " + w for w in new], add_special_tokens=False)):
-            # A word that is empty or has white space at an end was not cut at a lone space.
-            regular = word and not word[0].isspace() and not word[-1].isspace()
-            self.known[word] = np.array(found.ids, "<u4").tobytes() if regular else None
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [text.split(" ") for text in texts]
-        self._learn({word for words in cut for word in words[1:]})
-        starts = self.tokenizer.encode_batch([words[0] for words in cut], add_special_tokens=False)
-        out = []
-        for text, words, start in zip(texts, cut, starts):
-            rest = [self.known.get(word) for word in words[1:]]
-            if None in rest or words[0][-1:].isspace() or not words[0] and rest:
-                parts = LONE_SPACE.split(text)
-                encoded = self.tokenizer.encode_batch(parts[:1] + [" " + p for p in parts[1:]], add_special_tokens=False)
-                out.append(b"".join(np.array(e.ids, "<u4").tobytes() for e in encoded))
-            else:
-                out.append(np.array(start.ids, "<u4").tobytes() + b"".join(rest))
-        return out
+def byte_tokenizer(path: str) -> tiktoken.Encoding:
+    """Byte-level BPE from a file of base64 pieces and ranks; special tokens' strings are ordinary text."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -84,19 +49,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, key:
 
     @F.pandas_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
     def cut(texts: pd.Series) -> pd.Series:
-        encoder, out = WordEncoder(tokenizer), []
-        end = np.array([end_id], "<u4").tobytes()
-        for begin in range(0, len(texts), 500):
-            for ids in encoder.encode([x.decode("utf-8", "replace") for x in texts[begin : begin + 500]]):
-                ids += end
-                total = len(ids) // 4
-                bounds = [0, *range(total % length or length, total + 1, length)]
-                out.append(
-                    [
-                        {"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(memoryview(ids)[4 * a : 4 * b])}
-                        for i, (a, b) in enumerate(zip(bounds, bounds[1:]))
-                    ]
-                )
+        encode, out = byte_tokenizer(tokenizer).encode_ordinary, []
+        end = array("I", [end_id]).tobytes()
+        for text in texts:
+            ids = array("I", encode(text.decode("utf-8", "replace"))).tobytes() + end
+            total = len(ids) // 4
+            bounds = [0, *range(total % length or length, total + 1, length)]
+            out.append(
+                [
+                    {"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(memoryview(ids)[4 * a : 4 * b])}
+                    for i, (a, b) in enumerate(zip(bounds, bounds[1:]))
+                ]
+            )
         return pd.Series(out)
 
     return docs.select(F.col(key), F.explode(cut(text_bytes(text))).alias("_p")).select(key, "_p.*")
@@ -208,7 +172,7 @@ def pack_documents(
 ) -> DataFrame:
     """Every document's pieces with the sequence and offset at which they stand.
 
-    ``tokenizer`` is the path of a byte-level tokenizer file on every worker.
+    ``tokenizer`` is the path of a byte-level tokenizer's rank file on every worker.
     An empty table gives an empty result.
     """
     return pack(token_pieces(docs, tokenizer, length, end_id, key, text), length)

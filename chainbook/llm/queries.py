@@ -88,5 +88,5 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences: where every piece of every document stands."""
     return packing.pack_documents(
-        _table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), SEQUENCE_LENGTH
+        _table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_LENGTH
     )

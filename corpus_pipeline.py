@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut and pack what is left into training sequences."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_LENGTH)
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_LENGTH)
 
 
 STAGES = [
