@@ -51,13 +51,13 @@ def contract_creations_daily(traces: SourceTable, end=None) -> DataFrame:
 def address_first_funding(traces: SourceTable, end=None) -> DataFrame:
     """The first ether an address received: time, payer and amount of its earliest inflow.
 
-    Inflows are the payee legs of effective traces.  Ties in time are broken by
+    Inflows are the payee legs of effective traces that carry ether.  Ties in time are broken by
     trace id.  ``min_by`` keeps one candidate per address and task before the
     shuffle, so an address receiving millions of transfers costs one row per task.
     """
     inflows = traces.rows(
         ["trace_id", "block_timestamp", "from_address", "to_address", F.col("value").cast(WEI).alias("value")],
-        where=effective_trace() & F.col("to_address").isNotNull(),
+        where=effective_trace() & F.col("to_address").isNotNull() & (F.col("value") > 0),
         end=end,
     )
     first = inflows.groupBy(F.col("to_address").alias("address")).agg(

@@ -99,15 +99,15 @@ def daily_balances(sources: EthSources, start=DEFAULT_START, end=None, as_of=Non
 def write_daily_balances(balances: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write daily balances as Parquet partitioned by date.
 
-    Rows are clustered by date first so each task writes few date folders and
-    every folder gets few, large files.  Dynamic partition overwrite replaces
+    Rows are clustered by date first, and a heavy day is spread over several
+    tasks, so every folder gets few, large files.  Dynamic partition overwrite replaces
     only the dates present in ``balances``.
     """
     spark = balances.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        balances.repartition("date").write.mode(mode).partitionBy("date").parquet(path)
+        balances.hint("rebalance", "date").write.mode(mode).partitionBy("date").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -180,30 +180,16 @@ def address_activity_span(sources: EthSources, end=None) -> DataFrame:
     )
 
 
-def daily_active_addresses_approx(
-    sources: EthSources, end=None, rsd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
+def daily_active_addresses_approx(sources: EthSources, end=None, log_entries: int = 16) -> DataFrame:
     """Estimated distinct non-null posting addresses per day.
 
-    ``approx_count_distinct`` (HyperLogLog++) keeps a fixed-size sketch per day
-    and merges partial sketches across tasks, so no day's addresses are ever
-    gathered in one place.  Days whose estimate is at most ``exact_below`` are
-    small by definition; they are recounted exactly from the rows of those days
-    only, so quiet days carry no estimation error at all.  The list of small
-    days is bounded by the number of calendar days and is broadcast.
+    Every day gets one theta sketch of at most ``2 ** log_entries`` hashes.
+    Sketches merge across tasks, count exactly while a day has fewer addresses
+    than entries, and are otherwise off by about 0.4% (one standard error).
     """
     postings = ledger_amounts(sources, end).select(utc_day("block_timestamp").alias("date"), "address")
-    estimate = postings.groupBy("date").agg(F.approx_count_distinct("address", rsd).cast("long").alias("estimate"))
-    small_days = estimate.where(F.col("estimate") <= exact_below).select("date")
-    exact = (
-        postings.where(F.col("address").isNotNull())
-        .join(F.broadcast(small_days), "date")
-        .groupBy("date")
-        .agg(F.count_distinct("address").cast("long").alias("exact"))
-    )
-    return estimate.join(exact, "date", "left").select(
-        "date", F.coalesce("exact", "estimate").alias("active_addresses")
-    )
+    sketches = postings.groupBy("date").agg(F.theta_sketch_agg("address", log_entries).alias("sketch"))
+    return sketches.select("date", F.theta_sketch_estimate("sketch").cast("long").alias("active_addresses"))
 
 
 def daily_balances_float_order(sources: EthSources, start=DEFAULT_START, end=None, as_of=None) -> DataFrame:

@@ -5,8 +5,9 @@ aggregate over the edge table, never a collect of graph data.  Every few rounds
 the working table is checkpointed to the session's checkpoint folder, which
 keeps the plan small and lets a lost executor recompute from the last
 checkpoint instead of from the source scan.  Hubs (an exchange that receives a
-tenth of all transfers) make skewed join keys; adaptive execution splits those
-partitions.
+tenth of all transfers) make skewed join keys.  Aggregates are checkpointed
+before they are joined to the edges they came from: both sides then reach the
+join by plain exchanges, which adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of ``u`` to the smallest node around ``u``."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    smallest = checkpoint_reliably(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
     return (
         both.join(smallest, "u")
         .where(F.col("v") > F.col("u"))
@@ -44,7 +45,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node at or below ``u`` to the smallest of them."""
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") != F.col("v"))
-    smallest = down.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = checkpoint_reliably(down.groupBy("u").agg(F.min("v").alias("m")))
     linked = down.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return linked.unionByName(smallest.select("u", F.col("m").alias("v"))).where(F.col("u") != F.col("v")).distinct()
 
@@ -109,7 +110,7 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("address", F.lit(None).cast("double").alias("rank"))
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
+    out_weight = checkpoint_reliably(edges.groupBy("src").agg(F.sum("weight").alias("out_weight")))
     links = checkpoint_reliably(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
     )

@@ -161,13 +161,11 @@ def daily_net_flow(postings: DataFrame) -> DataFrame:
     )
 
 
-def write_ledger(postings: DataFrame, path: str, files_per_day: int = 8) -> None:
+def write_ledger(postings: DataFrame, path: str) -> None:
     """Write postings as Parquet partitioned by their UTC day.
 
-    Rows are hash-spread over ``files_per_day`` buckets of each day before the
-    write, so a busy day still lands in a bounded number of files and no task
-    writes into every day folder.
+    Rows are clustered by day, and a busy day is spread over as many tasks as
+    its size asks for.
     """
     dated = postings.withColumn("date", utc_day("block_timestamp"))
-    bucket = F.pmod(F.xxhash64("address", "block_timestamp"), F.lit(files_per_day))
-    dated.repartition("date", bucket).write.mode("overwrite").partitionBy("date").parquet(path)
+    dated.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)

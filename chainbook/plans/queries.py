@@ -153,7 +153,8 @@ def address_activity_span(spark: SparkSession, data_dir: str, end=None) -> DataF
 
 
 def daily_active_addresses_approx(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
-    return bal.daily_active_addresses_approx(eth_sources(spark, data_dir), end)
+    # Repeated rows add no address, so they need not be removed first.
+    return bal.daily_active_addresses_approx(eth_sources(spark, data_dir, unique=True), end)
 
 
 # Inequality --------------------------------------------------------------------
@@ -181,14 +182,6 @@ def daily_gini(
     return ineq.daily_gini(eth_sources(spark, data_dir), sample_size, start, end, _as_of(spark, data_dir, as_of))
 
 
-def daily_gini_host_sample(
-    spark: SparkSession, data_dir: str, sample_size: int = 10_000, start=DEFAULT_START, end=None, as_of=None
-) -> DataFrame:
-    return ineq.daily_gini_host_sample(
-        eth_sources(spark, data_dir), sample_size, start, end, _as_of(spark, data_dir, as_of)
-    )
-
-
 def daily_gini_exact(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=None, as_of=None) -> DataFrame:
     return ineq.daily_gini_exact(eth_sources(spark, data_dir), start, end, _as_of(spark, data_dir, as_of))
 

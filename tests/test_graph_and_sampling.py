@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import importlib.resources
+import hashlib
 import os
 from collections import defaultdict
 
@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from chainbook.plans import queries
-from tests.compare import assert_same_rows, duckdb_rows
+from tests.compare import duckdb_rows
 
 EDGE_SQL = """
 SELECT from_address, COALESCE(to_address, receipt_contract_address) AS target
@@ -78,19 +78,25 @@ def test_pagerank_matches_dense_power_iteration(spark, tables):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-9)
 
 
-def _sample_sql(name: str, size: int) -> str:
-    text = importlib.resources.files("chainbook.plans").joinpath(f"{name}.sql").read_text()
-    return text.replace("CAST(10000 AS BIGINT)", f"CAST({size} AS BIGINT)")
-
-
 @pytest.mark.parametrize("size", [40, 300])
-def test_small_samples_match_reference_sql(spark, tables, size):
-    sample = queries.gini_sample(spark, tables, sample_size=size)
-    _, expected = duckdb_rows(_sample_sql("gini_sample", size), tables)
-    assert_same_rows([tuple(r) for r in sample.collect()], expected)
-    gini = queries.daily_gini(spark, tables, sample_size=size)
-    _, expected = duckdb_rows(_sample_sql("daily_gini", size), tables)
-    assert_same_rows([tuple(r) for r in gini.collect()], expected, ordered=True)
+def test_samples_follow_their_threshold_and_give_the_mean_difference(spark, tables, size):
+    counts = {r.date: r.address_count for r in queries.daily_address_counts(spark, tables).collect()}
+    expected = {
+        (r.address, r.date)
+        for r in queries.daily_balances(spark, tables).collect()
+        if r.address is not None
+        and int(hashlib.md5(r.address.encode()).hexdigest()[:15], 16) % 10**8 * counts[r.date] <= size * 10**8
+    }
+    held = defaultdict(list)
+    found = set()
+    for r in queries.gini_sample(spark, tables, sample_size=size).collect():
+        found.add((r.address, r.date))
+        held[r.date].append(float(r.balance))
+    assert found == expected
+    for r in queries.daily_gini(spark, tables, sample_size=size).collect():
+        b = np.array(held[r.date])
+        apart = np.abs(b[:, None] - b[None, :]).sum()
+        assert r.gini == pytest.approx(apart / (2 * len(b) * b.sum()), abs=1e-9)
 
 
 def test_sample_laws(spark, sf001):
@@ -112,8 +118,10 @@ def test_sample_laws(spark, sf001):
 
 
 def test_approximate_active_addresses_within_three_percent(spark, tables):
-    sql = importlib.resources.files("chainbook.plans").joinpath("daily_active_addresses_approx.sql").read_text()
-    exact = dict(duckdb_rows(sql, tables)[1])
+    seen = defaultdict(set)
+    for r in queries.ledger_postings(spark, tables).selectExpr("address", "to_date(block_timestamp) AS day").collect():
+        seen[r.day].update({r.address} - {None})
+    exact = {day: len(addresses) for day, addresses in seen.items()}
     got = {r.date: r.active_addresses for r in queries.daily_active_addresses_approx(spark, tables).collect()}
     assert set(got) == set(exact)
     for day, count in exact.items():
