@@ -72,17 +72,18 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, terms: int = TERMS) -> Facto
     bias = float(np.log(rate / (1 - rate)))
     if not 0 < toxic.sum() < len(toxic):
         return FactorizationMachine(places, bias, np.zeros(1), np.zeros((1, FACTORS)))
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    bucket = np.concatenate(texts)
-    seen = np.bincount(bucket, minlength=BUCKETS)
-    bad = np.bincount(bucket, weights=toxic[row], minlength=BUCKETS)
+    seen, bad = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for text, label in zip(texts, toxic):
+        seen[text] += 1  # a text's buckets are distinct
+        bad[text] += label
     share = toxic.mean()
     contrast = np.abs(bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
     chosen = np.argsort(-contrast, kind="stable")[:terms]
     chosen = chosen[contrast[chosen] >= LEAST_CONTRAST]
     places[chosen] = np.arange(len(chosen))
-    column = places[bucket]
-    row, column = row[column >= 0], column[column >= 0]
+    chosen_of = [at[at >= 0] for at in (places[text] for text in texts)]
+    row = np.repeat(np.arange(len(texts)), [len(at) for at in chosen_of])
+    column = np.concatenate(chosen_of)
 
     random = np.random.default_rng(0)
     n, m = len(texts), len(chosen)
@@ -132,7 +133,7 @@ def learn(
     )
     # Rows arrive in any order; sums of the fit depend on it in the last digits.
     found = found.assign(_size=found["_buckets"].map(len)).sort_values(["_key", "_size"], ignore_index=True)
-    return fit([np.asarray(b, np.int64) for b in found["_buckets"]], found["_toxic"].to_numpy())
+    return fit(list(found["_buckets"]), found["_toxic"].to_numpy())
 
 
 def scorer(machine: FactorizationMachine):
