@@ -9,6 +9,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+# Python workers import the library from here as well.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
+
+
 def data_root() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table sets (and the odd set)."""
     return os.environ["TEST_DATA_DIR"]
