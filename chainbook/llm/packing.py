@@ -3,10 +3,14 @@
 Documents longer than a sequence are cut into full pieces and one rest.  Full
 pieces are sequences of their own; the rests are packed.  Each partition packs
 its pieces by best-fit decreasing and computes lower bounds on the number of
-sequences it needs from dual feasible functions.  Where the bound is reached
-the packing is certified and only its emptiest sequence is opened again;
-elsewhere every sequence with a gap is.  Opened pieces are exchanged between
-partitions and packed again, until one partition is left.
+sequences it needs from dual feasible functions.  As many of its
+emptiest sequences as exceed the bound, at least one, are opened again.  Their
+pieces are exchanged between partitions and packed again, by at most half as
+many partitions each round, until one partition is left.
+
+Best fit leaves no two sequences that would fit into one, so the bound is above
+half of a partition's sequences and fewer than half of two or more are opened.
+Partitions therefore do not outgrow those of the first round.
 """
 
 from __future__ import annotations
@@ -124,10 +128,9 @@ def _packer(capacity: int, number: int, final: bool):
         bins, offsets, fill = best_fit_decreasing(sizes, capacity)
         if final:
             opened = np.zeros(len(fill), bool)
-        elif len(fill) == bins_needed(sizes, capacity):
-            opened = np.arange(len(fill)) == fill.argmin()
         else:
-            opened = fill < capacity
+            opened = np.zeros(len(fill), bool)
+            opened[np.argsort(fill, kind="stable")[: max(1, len(fill) - bins_needed(sizes, capacity))]] = True
         first = (number << 56) + (int(part["_group"].iloc[0]) << 24)
         return pd.DataFrame(
             {"_item": part["_item"], "size": sizes, "sequence_id": first + bins, "offset": offsets, "open": opened[bins]}
@@ -148,9 +151,10 @@ def pack(items: DataFrame, capacity: int, size: str = "length", per_partition: i
         *items.columns, (-1 - F.col("_item")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
     left = items.where(F.col(size) < capacity).select("_item", F.col(size).cast("long").alias("size"))
-    placed, rounds = [], 0
+    placed, rounds, groups = [], 0, None
     while rows := left.count():
-        groups = -(-rows // per_partition)
+        needed = -(-rows // per_partition)
+        groups = needed if groups is None else min(needed, -(-groups // 2))
         dealt = left.withColumn("_group", F.pmod(F.xxhash64("_item", F.lit(rounds)), F.lit(groups)))
         packed = checkpoint_reliably(
             dealt.groupBy("_group").applyInPandas(_packer(capacity, rounds, groups == 1), "_item long, size long, sequence_id long, offset long, open boolean")

@@ -246,6 +246,16 @@ def test_packing_is_gapless_complete_and_close_to_the_bound(documents):
     assert needed <= len(by_sequence) <= 1.02 * needed + 1
 
 
+def test_packing_ends_where_gaps_cannot_be_avoided(spark):
+    # Neither 400 nor 310 nor their sums fill a sequence of 1,024.
+    rows = packing.pack(spark.range(800).selectExpr("id", "400 - 90 * (id % 2) AS length"), 1024, per_partition=200).collect()
+    assert sorted(r["id"] for r in rows) == list(range(800))
+    filled = collections.Counter()
+    for r in rows:
+        filled[r["sequence_id"]] += r["length"]
+    assert max(filled.values()) <= 1024 and len(filled) <= 1.02 * (400 / 2 + 400 / 3)
+
+
 def test_lower_bound_counts_items_that_cannot_share():
     assert packing.bins_needed(np.array([60] * 5), 100) == 5
     assert packing.bins_needed(np.array([34] * 6), 100) == 3
