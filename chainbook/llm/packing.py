@@ -15,16 +15,17 @@ Partitions therefore do not outgrow those of the first round.
 
 from __future__ import annotations
 
-import base64
+import os
+import re
 import zlib
 from array import array
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from chainbook.llm.text import text_bytes
 from chainbook.operators.ranking import checkpoint_reliably
@@ -32,16 +33,39 @@ from chainbook.operators.ranking import checkpoint_reliably
 PIECES_PER_PARTITION = 20_000
 # Dual feasible functions that round sizes to multiples of 1/k, for these k.
 ROUNDINGS = range(1, 33)
-# How the vocabulary's texts are cut before pieces are merged.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Words with the Unicode white space before them.  No token reaches from a word into the space after it.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# How many words a worker remembers the ids of, and the longest of them.
+KNOWN_WORDS, LONGEST_KNOWN = 500_000, 32
+
+
+class TextEncoder:
+    """Ids of whole texts by a byte-level tokenizer that encodes every distinct word once."""
+
+    def __init__(self, path: str):
+        # Spark gives every task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as unsigned integers of four bytes, special tokens' strings as their ids."""
+        known, words = self.known, WORDS.findall(text)
+        new = [word for word in set(words) if word not in known]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+        ids = b"".join([known[word] for word in words])
+        for word in new:
+            if len(word) > LONGEST_KNOWN or len(known) > KNOWN_WORDS:
+                del known[word]
+        return ids
 
 
 @lru_cache(maxsize=1)
-def byte_tokenizer(path: str) -> tiktoken.Encoding:
-    """Byte-level BPE from a file of base64 pieces and ranks; special tokens' strings are ordinary text."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+def text_encoder(path: str) -> TextEncoder:
+    """The worker's encoder for the tokenizer file at ``path``."""
+    return TextEncoder(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -53,10 +77,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, key:
 
     @F.pandas_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
     def cut(texts: pd.Series) -> pd.Series:
-        encode, out = byte_tokenizer(tokenizer).encode_ordinary, []
+        encode, out = text_encoder(tokenizer).encode, []
         end = array("I", [end_id]).tobytes()
         for text in texts:
-            ids = array("I", encode(text.decode("utf-8", "replace"))).tobytes() + end
+            ids = encode(text.decode("utf-8", "replace")) + end
             total = len(ids) // 4
             bounds = [0, *range(total % length or length, total + 1, length)]
             out.append(
@@ -176,7 +200,7 @@ def pack_documents(
 ) -> DataFrame:
     """Every document's pieces with the sequence and offset at which they stand.
 
-    ``tokenizer`` is the path of a byte-level tokenizer's rank file on every worker.
+    ``tokenizer`` is the path of a byte-level tokenizer's JSON file on every worker.
     An empty table gives an empty result.
     """
     return pack(token_pieces(docs, tokenizer, length, end_id, key, text), length)

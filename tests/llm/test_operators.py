@@ -222,7 +222,7 @@ def test_packing_is_gapless_complete_and_close_to_the_bound(documents):
     folder = os.environ["TOKENIZER_DIR"]
     texts = [*ODD, *(prose(i, random.Random(i).randint(1, 90)) for i in range(150))]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    pieces = packing.token_pieces(documents(texts), os.path.join(folder, "byte_bpe_50k.tiktoken"), 100, 2)
+    pieces = packing.token_pieces(documents(texts), os.path.join(folder, "byte_bpe_50k.json"), 100, 2)
     rows = packing.pack(pieces, 100, per_partition=40).collect()
     by_text, by_sequence = collections.defaultdict(list), collections.defaultdict(list)
     for r in rows:
@@ -246,6 +246,17 @@ def test_packing_is_gapless_complete_and_close_to_the_bound(documents):
     assert needed <= len(by_sequence) <= 1.02 * needed + 1
 
 
+def test_ids_are_those_of_the_whole_text(documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    texts = [*ODD, "a <|endoftext|> b", "a<|endoftext|>", " " * 1_000_000, "\n" * 1_000_000, "it's  12\n  x \x1c!\x1c? \u3000 y\xa0z \r\n"]
+    rows = packing.token_pieces(documents(texts), path, 2_000_000, 2).collect()
+    for r in rows:
+        ids = np.array([*plain.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids, 2], "<u4")
+        assert (r["length"], r["ids_crc32"]) == (len(ids), zlib.crc32(ids.tobytes()))
+    assert len(rows) == len(texts)
+
+
 def test_packing_ends_where_gaps_cannot_be_avoided(spark):
     # Neither 400 nor 310 nor their sums fill a sequence of 1,024.
     rows = packing.pack(spark.range(800).selectExpr("id", "400 - 90 * (id % 2) AS length"), 1024, per_partition=200).collect()
