@@ -5,13 +5,16 @@ Navigation and notices spread little text over many blocks of their path,
 articles put long punctuated text on few paths.  Per path the mean length and
 the mean punctuation of its blocks are taken, smoothed with the other paths of
 the same parent, multiplied and compared with the best path of the page.
-Blocks of the paths that hold up are the main text.
+The element that holds nearly all text of the paths that hold up is the
+article: every block in it is main text, short titles, list items and table
+cells too, unless an element marks it as something beside the article.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -34,6 +37,11 @@ BESIDE = frozenset(
     "footer masthead menu nav navbar navigation newsletter notice popup promo promotion related share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements that hold an article, and those whose class or id says nothing about their text.
+ARTICLE = frozenset({"article", "main"})
+PAGE_WIDE = ARTICLE | {"html", "body"}
+# Elements that are parts of an article and never the whole.
+PARTS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th".split())
 # Start tags that end an open element of the same kind.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 IN_PARAGRAPH = frozenset(
@@ -45,22 +53,50 @@ NAME = re.compile(r"[a-z]+")
 # Share of a path's own figures against those of its siblings, and of the page's best path that it needs.
 OWN_SHARE = 0.5
 LEAST_SHARE = 0.05
+# Share of the text on such paths that the article's element holds.
+CONTAINER_SHARE = 0.8
+
+
+@dataclass(slots=True)
+class Element:
+    """An element of a page; ``parent`` is its parent's number, ``chars`` and ``articles`` count what it holds."""
+
+    parent: int
+    tag: str
+    step: str = ""
+    outside: bool = False
+    marked: bool = False
+    in_article: bool = False
+    chars: int = 0
+    articles: int = 0
+
+
+@dataclass(slots=True)
+class Block:
+    """A run of text between block elements, with the number of its element and the path to it."""
+
+    element: int
+    path: tuple[str, ...]
+    text: str
 
 
 class _Blocks(HTMLParser):
-    """Splits a page into blocks: runs of text between block elements, with their paths."""
+    """Splits a page into elements, parents first, and blocks."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # element, step of the path, inside the page's text
+        self.elements = [Element(0, "")]
+        self.open: list[tuple[str, int]] = []  # tag and number
         self.parts: list[str] = []
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.blocks: list[Block] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
-        if text and (not self.open or self.open[-1][2]):
-            self.blocks.append((tuple(step for _, step, _ in self.open), text))
+        at = self.open[-1][1] if self.open else 0
+        if text and not self.elements[at].outside:
+            self.elements[at].chars += len(text)
+            self.blocks.append(Block(at, tuple(self.elements[n].step for _, n in self.open), text))
 
     def _close(self, at: int) -> None:
         self.end_block()
@@ -84,10 +120,14 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        inside = not self.open or self.open[-1][2]
-        in_article = any(name in ("article", "main") for name, _, _ in self.open)
-        beside = tag in OUTSIDE or tag == "header" and not in_article or not BESIDE.isdisjoint(NAME.findall(marks))
-        self.open.append((tag, f"{tag}.{marks}" if marks else tag, inside and not beside))
+        at = self.open[-1][1] if self.open else 0
+        parent = self.elements[at]
+        in_article = parent.in_article or parent.tag in ARTICLE
+        outside = parent.outside or tag in OUTSIDE or tag == "header" and not in_article
+        marked = tag not in PAGE_WIDE and not BESIDE.isdisjoint(NAME.findall(marks))
+        self.open.append((tag, len(self.elements)))
+        step = f"{tag}.{marks}" if marks else tag
+        self.elements.append(Element(at, tag, step, outside, marked, in_article, articles=int(tag in ARTICLE)))
 
     def handle_endtag(self, tag):
         if tag in INLINE or tag in VOID:
@@ -101,26 +141,40 @@ class _Blocks(HTMLParser):
         self.parts.append(data)
 
 
-def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """``(path, text)`` of every block that no element marks as lying beside the article."""
+def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
+    """A page's elements, and its blocks that no element marks as lying beside the article.
+
+    A class or id does not mark an element around the page's only article, nor one
+    that holds most of the page's text, unless an article stands elsewhere.
+    """
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
-
-
-def content_paths(blocks: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, ...]]:
+    elements = parser.elements
+    for element in elements[:0:-1]:
+        elements[element.parent].chars += element.chars
+        elements[element.parent].articles += element.articles
+    page = elements[0]
+    for element in elements[1:]:
+        around = element.articles == page.articles
+        widest = 2 * element.chars > page.chars and (element.in_article or around)
+        beside = element.marked and not widest and not (around and page.articles == 1)
+        element.outside = element.outside or elements[element.parent].outside or beside
+    return elements, [block for block in parser.blocks if not elements[block.element].outside]
+
+
+def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
     """Paths whose smoothed and fused ratios reach a share of the best path's."""
     sums: dict[tuple, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    for path, text in blocks:
+    for path, text in ((block.path, block.text) for block in blocks):
         for of in (path, ("siblings", *path[:-1])):
             total = sums[of]
             total[0] += 1
             total[1] += len(text)
             total[2] += len(PUNCTUATION.findall(text)) + 1
     fused = {}
-    for path in {path for path, _ in blocks}:
+    for path in {block.path for block in blocks}:
         ratios = []
         for feature in (1, 2):
             own, around = sums[path], sums[("siblings", *path[:-1])]
@@ -130,11 +184,37 @@ def content_paths(blocks: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, .
     return {path for path, value in fused.items() if value >= LEAST_SHARE * best}
 
 
+def in_container(elements: list[Element], blocks: list[Block]) -> list[bool]:
+    """For every element whether it lies in the article that ``blocks`` are the long texts of.
+
+    The article is the innermost element with nearly all of their text, or the
+    ``article`` or ``main`` element around it.
+    """
+    held = [0] * len(elements)
+    for block in blocks:
+        at = block.element
+        while elements[at].tag in PARTS:
+            at = elements[at].parent
+        held[at] += len(block.text)
+    for at in range(len(elements) - 1, 0, -1):
+        held[elements[at].parent] += held[at]
+    # Elements with more than half of the text lie in each other, the innermost last.
+    article = max(at for at, chars in enumerate(held) if chars >= CONTAINER_SHARE * held[0])
+    if elements[article].in_article:
+        while elements[article].tag not in ARTICLE:
+            article = elements[article].parent
+    inside = [at == article for at in range(len(elements))]
+    for at in range(1, len(elements)):
+        inside[at] = inside[at] or inside[elements[at].parent]
+    return inside
+
+
 def main_text(html: str) -> str:
     """The page's main text: its blocks in page order, one a line."""
-    blocks = page_blocks(html)
+    elements, blocks = page_blocks(html)
     chosen = content_paths(blocks)
-    return "\n".join(text for path, text in blocks if path in chosen)
+    inside = in_container(elements, [block for block in blocks if block.path in chosen])
+    return "\n".join(b.text for b in blocks if inside[b.element] or b.path in chosen or elements[b.element].tag == "h1")
 
 
 def extract_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html: str = "html") -> DataFrame:

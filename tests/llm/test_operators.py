@@ -218,6 +218,16 @@ def test_main_text_leaves_out_what_stands_beside_the_article():
     assert html_text.main_text("") == html_text.main_text("<p></p>") == ""
 
 
+def test_main_text_keeps_short_blocks_of_the_article():
+    long = "<p>" + "Some words, and more of them. " * 14 + "</p>"
+    page = f"""<body class="has-sidebar"><ul><li>Home</li><li>News</li></ul><div class="with-sidebar"><article class="share">
+        <header><h1>Title</h1></header><div>{long}{long}<ul><li>First item</li></ul><table><tr><td>Cell</table></div>
+        <div class="share">Tell a friend</div></article></div><div class="comments">{long * 9}</div></body>"""
+    lines = html_text.main_text(page).split("\n")
+    assert [line for line in lines if len(line) < 40] == ["Title", "First item", "Cell"] and len(lines) == 5
+    assert html_text.main_text(f'<div class="sidebar-left">{long}<ul><li>Item</li></ul></div>').endswith("\nItem")
+
+
 def test_packing_is_gapless_complete_and_close_to_the_bound(documents):
     folder = os.environ["TOKENIZER_DIR"]
     texts = [*ODD, *(prose(i, random.Random(i).randint(1, 90)) for i in range(150))]
