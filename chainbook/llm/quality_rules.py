@@ -34,9 +34,9 @@ RULES = {
     "long_words": ("word_chars", "n_words", 14.0, 9.0),
 }
 VOTES = ("bad", "none", "good")
-# Expected votes of an untested rule on bad and on good texts, worth this share of the corpus.
+# Expected votes of an untested rule on bad and on good texts, worth this many texts in a corpus of any size.
 PRIOR = {"bad": (0.3, 0.1, 0.6), "good": (0.01, 0.09, 0.9)}
-PRIOR_SHARE = 1.0
+PRIOR_TEXTS = 30
 GOOD_SHARE = 0.9
 ROUNDS = 25
 
@@ -159,13 +159,12 @@ def fit_rules(ballots: DataFrame) -> dict:
             break
         cast = {(row["rule"], row["vote"]): (row["n"] - row["good"], row["good"]) for row in sums}
         bad_total, good_total = (sum(cast.get((0, v), (0, 0))[side] for v in range(3)) for side in (0, 1))
-        weight = PRIOR_SHARE * (bad_total + good_total)
 
         def shares(rule: int, side: int, total: float, prior: tuple) -> tuple:
-            return tuple((cast.get((rule, v), (0, 0))[side] + weight * prior[v]) / (total + weight) for v in range(3))
+            return tuple((cast.get((rule, v), (0, 0))[side] + PRIOR_TEXTS * prior[v]) / (total + PRIOR_TEXTS) for v in range(3))
 
         rules = [(shares(j, 0, bad_total, PRIOR["bad"]), shares(j, 1, good_total, PRIOR["good"])) for j in range(len(RULES))]
-        share = (good_total + weight * GOOD_SHARE) / (bad_total + good_total + weight)
+        share = (good_total + PRIOR_TEXTS * GOOD_SHARE) / (bad_total + good_total + PRIOR_TEXTS)
         settled = abs(share - model["good_share"]) < 1e-6
         model = {"good_share": share, "rules": rules}
         if settled:

@@ -64,6 +64,19 @@ def test_quality_rules_part_prose_from_shouting(documents):
     assert kept == set(clean)
 
 
+def test_a_rule_that_marks_bad_texts_only_decides_alone(spark):
+    pick = random.Random(2)
+    rules = len(quality_rules.RULES)
+    good = [[2, *(pick.choices([0, 1, 2], [1, 4, 95])[0] for _ in range(rules - 1))] for _ in range(2700)]
+    bad = [[0, *(pick.choices([0, 1, 2], [3, 1, 6])[0] for _ in range(rules - 1))] for _ in range(300)]
+    ballots = spark.createDataFrame([(v,) for v in good + bad], "votes array<int>")
+    model = quality_rules.fit_rules(ballots)
+    assert model["rules"][0][0][0] > 0.8
+    alone = spark.createDataFrame([([0] + [2] * (rules - 1),), ([2] * rules,)], "votes array<int>")
+    marked, clean = (r[0] for r in alone.select(quality_rules.posterior(alone["votes"], model)).collect())
+    assert marked < 0.5 < clean
+
+
 def test_license_phrases_are_found_wherever_they_stand(documents):
     texts = [*ODD, "The MIT License, the mit license; Apache\nLicense. CC-BY", "gnu general gnu general public license", "mit x license"]
     for row in license_scan.scan_licenses(documents(texts)).collect():
