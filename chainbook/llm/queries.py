@@ -15,17 +15,20 @@ from chainbook.llm import (
     exact_duplicates,
     html_text,
     license_scan,
+    mixing,
     near_duplicates,
     packing,
     quality_rules,
     sharding,
     subwords,
     toxicity,
+    whitening,
 )
 
 SHARDS = 16
 SEQUENCE_LENGTH = 1024
 SEGMENTATIONS = 2
+COMPONENTS = 8
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +93,33 @@ def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(
         _table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), SEQUENCE_LENGTH
     )
+
+
+def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mixture of sources takes."""
+    plan = mixing.mixture_plan(_table(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened coordinates of every embedding on the leading components, a row for each."""
+    vectors = _table(spark, data_dir, "embeddings")
+    model = whitening.fit_whitening(vectors, components=COMPONENTS)
+    if model is None:
+        schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], schema)
+    error = whitening.identity_error(vectors, model)
+    shares = F.array(*[F.lit(float(value / model.trace)) for value in model.values]).cast("array<double>")
+    return (
+        whitening.whiten(vectors, model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("at") + 1).alias("component"),
+            F.lit(model.rows).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(shares, F.col("at")).alias("explained"),
+            F.lit(error).alias("identity_error"),
+        )
+    )
