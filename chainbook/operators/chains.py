@@ -30,11 +30,8 @@ def tagged_blocks(chains: dict[str, SourceTable], since: Column | None = None) -
     """
     parts = []
     for chain, table in chains.items():
-        df = table.df
-        if since is not None:
-            df = df.where(F.col(table.time_col) >= since)
         parts.append(
-            df.select(
+            table.dated(since=since).select(
                 F.lit(chain).alias("chain"),
                 F.col("hash"),
                 utc_day(table.time_col).alias("day"),

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainbook.functions.columns import fee_wei
-from chainbook.sources.tables import SourceTable
+from chainbook.functions.columns import fee_wei, utc_day
+from chainbook.sources.tables import EthSources, SourceTable
 
 
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
@@ -56,3 +56,45 @@ def unmatched_fee_transactions(transactions: SourceTable, blocks: SourceTable) -
         (tx.block_number == blk.number) & (tx.block_timestamp == blk.timestamp),
         "left_anti",
     ).select("hash", "block_number", "block_timestamp", "fee")
+
+
+def load_completeness_daily(sources: EthSources) -> DataFrame:
+    """What a load lacks per day: ``date, declared, stored, untraced, orphan_traces``.
+
+    ``declared`` transactions are those that the day's blocks count, ``stored``
+    those in the table.  ``untraced`` ones have no trace, and ``orphan_traces``
+    name a transaction that is not stored; a match may have any date.  A complete
+    load has ``declared`` equal to ``stored`` and zeros elsewhere on every day.
+
+    Transactions and traces meet in one shuffle by hash, which also brings their
+    copies together, so both checks need no join.
+    """
+    transactions, traces = sources.transactions, sources.traces
+    rows = transactions.df.select(
+        "hash", utc_day(transactions.time_col).alias("date"), F.lit(None).cast("string").alias("trace_id")
+    ).unionByName(
+        traces.df.where(F.col("transaction_hash").isNotNull()).select(
+            F.col("transaction_hash").alias("hash"), utc_day(traces.time_col).alias("date"), "trace_id"
+        )
+    )
+    is_trace = F.col("trace_id").isNotNull()
+    per_hash = rows.repartition("hash").distinct().groupBy("hash", "date").agg(
+        F.count_if(~is_trace).alias("stored"), F.count_if(is_trace).alias("traces")
+    )
+    same_hash = Window.partitionBy("hash")
+    checked = per_hash.select(
+        "date",
+        "stored",
+        F.when(F.max("traces").over(same_hash) == 0, F.col("stored")).alias("untraced"),
+        F.when(F.max("stored").over(same_hash) == 0, F.col("traces")).alias("orphan_traces"),
+    )
+    names = ("declared", "stored", "untraced", "orphan_traces")
+
+    def daily(df: DataFrame, *given: str) -> DataFrame:
+        return df.groupBy("date").agg(*[(F.sum(n) if n in given else F.lit(None)).cast("long").alias(n) for n in names])
+
+    blocks = sources.blocks.rows([utc_day(sources.blocks.time_col).alias("date"), F.col("transaction_count").alias("declared")])
+    # Rewards name no transaction, but their days count too.
+    trace_days = traces.df.select(utc_day(traces.time_col).alias("date"))
+    parts = daily(checked, *names[1:]).unionByName(daily(blocks, "declared")).unionByName(daily(trace_days))
+    return parts.groupBy("date").agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])

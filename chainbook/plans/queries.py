@@ -20,20 +20,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainbook.functions.columns import as_date, midnight_literal, utc_day, wei_to_ether
+from chainbook.functions.columns import utc_day, wei_to_ether
 from chainbook.operators import activity as act
 from chainbook.operators import balances as bal
 from chainbook.operators import chains as chn
 from chainbook.operators import edges as edg
+from chainbook.operators import flows as flo
 from chainbook.operators import graph as grf
 from chainbook.operators import inequality as ineq
 from chainbook.operators import ledger as led
 from chainbook.operators import mining as mine
 from chainbook.operators import quality as qual
 from chainbook.operators import supply as sup
+from chainbook.plans.network_report import write_network_report
 from chainbook.sources import ingest as ing
 from chainbook.streaming import jobs
-from chainbook.sources.tables import CHAIN_TABLES, chain_block_sources, eth_sources, read_table, table_path
+from chainbook.sources.tables import CHAIN_TABLES, DAY_FOLDER, chain_block_sources, eth_sources, read_table, table_path
 
 DEFAULT_START = bal.DEFAULT_START
 # Cutoff of the block scan example: seven days after the first day, inclusive.
@@ -59,13 +61,7 @@ def _as_of(spark: SparkSession, data_dir: str, as_of) -> Column | _dt.date:
 
 def bounded_scan(spark: SparkSession, data_dir: str, end=BOUNDED_SCAN_END) -> DataFrame:
     """Blocks whose UTC day is at most ``end``, all columns, repeated rows kept as stored."""
-    blocks = read_table(spark, data_dir, "eth_blocks")
-    bound = as_date(end)
-    return blocks.df if bound is None else blocks.df.where(blocks.df.timestamp < _next_midnight(bound))
-
-
-def _next_midnight(day: _dt.date) -> Column:
-    return midnight_literal(day + _dt.timedelta(days=1))
+    return read_table(spark, data_dir, "eth_blocks").dated(end).drop(DAY_FOLDER)
 
 
 def inflow_postings(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
@@ -312,6 +308,38 @@ def unmatched_fee_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return qual.unmatched_fee_transactions(src.transactions, src.blocks)
 
 
+def load_completeness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qual.load_completeness_daily(eth_sources(spark, data_dir))
+
+
+# Where ether goes ----------------------------------------------------------------
+
+
+def fund_flow_trace(spark: SparkSession, data_dir: str, addresses: list[str] | None = None) -> DataFrame:
+    """Who can have received ether from ``addresses``, by default from the genesis allocations."""
+    sources = None if addresses is None else spark.createDataFrame([(a,) for a in addresses], "address string")
+    return flo.fund_flow_trace(eth_sources(spark, data_dir).traces, sources)
+
+
+def spent_ether_age(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
+    return flo.spent_ether_age(eth_sources(spark, data_dir), end)
+
+
+def wealth_flow_daily(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
+    return flo.wealth_flow_daily(eth_sources(spark, data_dir), end)
+
+
+# Network report ------------------------------------------------------------------
+
+
+def network_daily_report(
+    spark: SparkSession, data_dir: str, start=DEFAULT_START, end=None, as_of=None, output_dir: str | None = None
+) -> DataFrame:
+    """The chain's main figures per day, written with their clean tables under ``output_dir`` (or the checkpoint folder)."""
+    folder = output_dir or ing.scratch_folder(spark, "network-report")
+    return write_network_report(spark, data_dir, folder, start, end, _as_of(spark, data_dir, as_of))
+
+
 # Ingestion ---------------------------------------------------------------------
 
 

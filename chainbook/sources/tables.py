@@ -5,19 +5,24 @@ row twice.  Rows that agree on a table's copy key (block number, transaction
 hash, trace id, block hash) are identical copies and must count once.  A
 :class:`SourceTable` removes them lazily and only after the caller's own
 filters and projection, so the de-duplication shuffle carries as few rows and
-columns as possible.  Tables written by the ingest jobs are already unique and
-are opened with ``unique=True``, which skips that shuffle entirely.
+columns as possible.
+
+Tables written by the ingest jobs are known by their day folders.  Their rows
+are already unique, so that shuffle is skipped, and a date cutoff reads only
+the folders it allows.  ``unique=True`` skips the shuffle for other tables
+known to hold no copies.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainbook.functions.columns import dated_up_to
+from chainbook.functions.columns import as_date, dated_up_to, utc_day
+from chainbook.sources import files
 
 ETH_BLOCKS_SCHEMA = (
     "number BIGINT, hash STRING, parent_hash STRING, timestamp TIMESTAMP, miner STRING, "
@@ -40,6 +45,8 @@ CHAIN_BLOCKS_SCHEMA = "hash STRING, number BIGINT, timestamp TIMESTAMP, transact
 
 # Internal name of the copy key while de-duplicating.
 COPY_KEY = "_copy_key"
+# Column that an ingested table's day folders are named after.
+DAY_FOLDER = "block_date"
 
 # Chain tag -> block table, in the column order of the cross-chain report.
 CHAIN_TABLES = {
@@ -67,12 +74,26 @@ class SourceTable:
 
     ``key`` is the column whose equal values mark identical copies, or ``None``
     when the rows are known to be unique.  ``time_col`` is the event time used
-    for date cutoffs.
+    for date cutoffs, and ``day_col`` the column of its day folders, if it has any.
     """
 
     df: DataFrame
     key: str | None
     time_col: str
+    day_col: str | None = None
+
+    def dated(self, end=None, since: Column | None = None) -> DataFrame:
+        """Stored rows dated from ``since`` (a timestamp) up to the day ``end``, reading only their day folders."""
+        df = self.df
+        if end is not None:
+            df = df.where(dated_up_to(self.time_col, end))
+            if self.day_col:
+                df = df.where(F.col(self.day_col) <= F.lit(as_date(end)))
+        if since is not None:
+            df = df.where(F.col(self.time_col) >= since)
+            if self.day_col:
+                df = df.where(F.col(self.day_col) >= utc_day(since))
+        return df
 
     def rows(self, columns=None, where: Column | None = None, end=None) -> DataFrame:
         """Distinct rows dated up to ``end`` that satisfy ``where``, projected to ``columns``.
@@ -81,14 +102,11 @@ class SourceTable:
         identical, so only surviving rows are shuffled.  Columns may be names or
         aliased expressions.
         """
-        df = self.df
-        bound = dated_up_to(self.time_col, end)
-        if bound is not None:
-            df = df.where(bound)
+        df = self.dated(end)
         if where is not None:
             df = df.where(where)
         if self.key is None:
-            return df if columns is None else df.select(*columns)
+            return df.drop(DAY_FOLDER) if columns is None else df.select(*columns)
         if columns is None:
             return df.dropDuplicates([self.key])
         return self._distinct(df, columns)
@@ -118,10 +136,7 @@ class SourceTable:
         """
         if self.key is None:
             return self.rows(columns, where, end)
-        df = self.df
-        bound = dated_up_to(self.time_col, end)
-        if bound is not None:
-            df = df.where(bound)
+        df = self.dated(end)
         if where is not None:
             df = df.where(where)
         return self._distinct(df, columns, cluster)
@@ -130,16 +145,17 @@ class SourceTable:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a table under a data folder: ``name.parquet`` or a ``name`` folder."""
     single = os.path.join(data_dir, f"{name}.parquet")
-    if os.path.exists(single) or "://" in data_dir:
-        return single
-    return os.path.join(data_dir, name)
+    return single if files.exists(SparkSession.active(), single) else os.path.join(data_dir, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, unique: bool = False) -> SourceTable:
-    """Open a source table with its declared schema (no inference)."""
+    """Open a source table, raw or ingested, with its declared schema (no inference)."""
     schema, key, time_col = TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
-    return SourceTable(df, None if unique else key, time_col)
+    path = table_path(data_dir, name)
+    if files.partitioned_by(spark, path, DAY_FOLDER):
+        df = spark.read.schema(f"{schema}, {DAY_FOLDER} DATE").parquet(path)
+        return SourceTable(df, None, time_col, DAY_FOLDER)
+    return SourceTable(spark.read.schema(schema).parquet(path), None if unique else key, time_col)
 
 
 def source(df: DataFrame, name: str, unique: bool = False) -> SourceTable:
@@ -171,5 +187,5 @@ def chain_block_sources(spark: SparkSession, data_dir: str, unique: bool = False
     for chain, name in CHAIN_TABLES.items():
         table = read_table(spark, data_dir, name, unique)
         # Every chain is de-duplicated by block hash, Ethereum included.
-        out[chain] = SourceTable(table.df, None if unique else "hash", table.time_col)
+        out[chain] = table if table.key is None else replace(table, key="hash")
     return out
