@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chainbook.functions.columns import WEI, effective_trace, utc_day, wei_to_ether
 from chainbook.operators.ledger import daily_net_flow, ledger_amounts
 from chainbook.operators.ranking import checkpoint_reliably
+from chainbook.sources.files import stored
 from chainbook.sources.tables import EthSources, SourceTable
 
 # Up to so many addresses (about 50 MB) are sent to every task rather than joined by a shuffle.
@@ -45,9 +46,9 @@ def fund_flow_trace(traces: SourceTable, sources: DataFrame | None = None) -> Da
     position = F.shiftleft("block_number", INDEX_BITS) + F.coalesce(F.col("transaction_index") + 1, F.lit(0))
     # Copies of a transfer change nothing, so they are merged with equal ones rather than removed first.
     moves = replace(traces, key=None).rows(["from_address", "to_address", position.alias("position")], where=_moves_ether())
-    transfers = checkpoint_reliably(moves.distinct())
+    transfers = stored(moves.distinct())
     start = (genesis_addresses(traces) if sources is None else sources).select("address").distinct()
-    reached = checkpoint_reliably(
+    reached = stored(
         start.select(
             "address",
             F.lit(0).cast("long").alias("hops"),
@@ -69,7 +70,7 @@ def fund_flow_trace(traces: SourceTable, sources: DataFrame | None = None) -> Da
             .groupBy(F.col("to_address").alias("address"))
             .agg(F.min("position").alias("offer"))
         )
-        reached = checkpoint_reliably(
+        reached = stored(
             reached.join(offers, "address", "full_outer").select(
                 "address",
                 F.coalesce("hops", F.lit(hops).cast("long")).alias("hops"),

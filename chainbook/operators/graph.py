@@ -12,11 +12,14 @@ join by plain exchanges, which adaptive execution can split.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainbook.operators.edges import TARGET, transfer_edges_wei
 from chainbook.operators.ranking import checkpoint_reliably
+from chainbook.sources.files import stored
 from chainbook.sources.tables import SourceTable
 
 
@@ -155,3 +158,28 @@ def transfer_graph_pagerank(transactions: SourceTable, end=None) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("double").alias("weight"))
     )
     return pagerank(graph_nodes(edges), weighted)
+
+
+def partner_pairs(transactions: SourceTable) -> DataFrame:
+    """Distinct pairs ``(from_address, to_address)`` of different addresses joined by a transfer."""
+    # A pair stays one pair however often its rows were stored.
+    pairs = transfer_edges_wei(replace(transactions, key=None)).select("from_address", F.col(TARGET).alias("to_address"))
+    return pairs.where(F.col("from_address") != F.col("to_address")).distinct()
+
+
+def numbered(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``nodes(address, id)`` and the pairs as ``links(src, dst)`` of these numbers.
+
+    Rounds of joins run several times faster on numbers than on 42-letter addresses.
+    """
+    ends = pairs.select(F.explode(F.array("from_address", "to_address")).alias("address")).distinct()
+    nodes = stored(ends.withColumn("id", F.monotonically_increasing_id()))
+    links = pairs.join(nodes.select(F.col("address").alias("from_address"), F.col("id").alias("src")), "from_address").join(
+        nodes.select(F.col("address").alias("to_address"), F.col("id").alias("dst")), "to_address"
+    )
+    return nodes, stored(links.select("src", "dst"))
+
+
+def both_ways(links: DataFrame) -> DataFrame:
+    """Distinct links with every link's reverse."""
+    return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()

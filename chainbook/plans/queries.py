@@ -32,6 +32,7 @@ from chainbook.operators import ledger as led
 from chainbook.operators import mining as mine
 from chainbook.operators import quality as qual
 from chainbook.operators import supply as sup
+from chainbook.operators import circles, communities, cores, twins
 from chainbook.plans.network_report import write_network_report
 from chainbook.sources import ingest as ing
 from chainbook.streaming import jobs
@@ -263,6 +264,24 @@ def transfer_graph_pagerank(spark: SparkSession, data_dir: str, end=None) -> Dat
     return grf.transfer_graph_pagerank(eth_sources(spark, data_dir).transactions, end)
 
 
+def transfer_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return circles.transfer_circles(eth_sources(spark, data_dir).transactions)
+
+
+def transfer_graph_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cores.transfer_graph_core(eth_sources(spark, data_dir).transactions)
+
+
+def transfer_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return communities.transfer_graph_communities(eth_sources(spark, data_dir).transactions)
+
+
+def counterparty_twins(
+    spark: SparkSession, data_dir: str, min_counterparties: int = 3, min_similarity: float = 0.5
+) -> DataFrame:
+    return twins.counterparty_twins(eth_sources(spark, data_dir).transactions, min_counterparties, min_similarity)
+
+
 # Cross-chain -------------------------------------------------------------------
 
 

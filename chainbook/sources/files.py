@@ -1,8 +1,11 @@
-"""Questions about folders in any storage that Spark reads."""
+"""Folders in any storage that Spark reads: questions about them, and new ones for intermediate tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _located(spark: SparkSession, path: str):
@@ -26,3 +29,22 @@ def partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
     if not fs.exists(hadoop_path):
         return False
     return any(status.getPath().getName().startswith(f"{column}=") for status in fs.listStatus(hadoop_path))
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for job output under the session's shared checkpoint folder."""
+    base = spark.sparkContext.getCheckpointDir()
+    if base is None:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass output paths explicitly")
+    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, purpose: str = "rows") -> DataFrame:
+    """``df`` written to the session's shared checkpoint folder and read again.
+
+    It cuts the lineage as a checkpoint does.  Spark also learns the real size
+    of the rows, which keeps its estimates right in loops of joins.
+    """
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

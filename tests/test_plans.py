@@ -11,7 +11,8 @@ from chainbook.plans import queries
 # Queries that run jobs while being built (iterative graph algorithms, writers,
 # streams) or that need a checkpoint; their per-round plans are checked elsewhere.
 BUILT_EAGERLY = {"transfer_graph_components", "transfer_graph_pagerank", "ranked_daily_balances", "daily_gini_exact",
-                 "gini_sample", "daily_gini", "fund_flow_trace", "network_daily_report"}
+                 "gini_sample", "daily_gini", "fund_flow_trace", "network_daily_report", "transfer_circles", "transfer_graph_core", "transfer_graph_communities",
+                 "counterparty_twins"}
 BATCH_QUERIES = sorted(
     name for name in dir(queries)
     if not name.startswith("_") and callable(getattr(queries, name))
