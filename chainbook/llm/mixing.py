@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainbook.llm.text import stored, unused_name
+from chainbook.llm.text import unused_name
 from chainbook.operators.ranking import checkpoint_reliably, ranks_above
+from chainbook.sources.files import stored
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3

@@ -11,8 +11,6 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainbook.sources.ingest import scratch_folder
-
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -47,10 +45,3 @@ def unused_name(df: DataFrame, stem: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as Parquet to the session's shared checkpoint folder and read again."""
-    folder = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
