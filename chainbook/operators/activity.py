@@ -1,12 +1,16 @@
-"""Network activity reports: the fee market, contract creation and address funding."""
+"""Network activity reports: the fee market, contract creation, address funding and returning addresses."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainbook.functions.columns import WEI, effective_trace, fee_wei, utc_day, wei_to_ether
-from chainbook.sources.tables import SourceTable
+from chainbook.operators.balances import DEFAULT_START
+from chainbook.operators.ledger import ledger_amounts
+from chainbook.sources.tables import EthSources, SourceTable
 
 # Rank accuracy of the gas price quantiles: the returned value's rank is within
 # 1 / QUANTILE_ACCURACY of the requested one.
@@ -72,3 +76,43 @@ def address_first_funding(traces: SourceTable, end=None) -> DataFrame:
         F.col("first.from_address").alias("funder"),
         wei_to_ether("first.value").alias("amount_eth"),
     )
+
+
+def daily_address_sketches(sources: EthSources, end=None, log_entries: int = 15) -> DataFrame:
+    """``date, sketch``: a theta sketch of the addresses with ledger postings on each day.
+
+    A sketch holds at most about ``2 ** (log_entries + 1)`` hashes, however busy the day, and
+    merges across tasks.
+    """
+    # Copies of a row add no address, so they need not be removed.
+    stored = EthSources(*[replace(table, key=None) for table in (sources.traces, sources.transactions, sources.blocks)])
+    active = ledger_amounts(stored, end).where(F.col("address").isNotNull())
+    return active.groupBy(utc_day("block_timestamp").alias("date")).agg(F.theta_sketch_agg("address", log_entries).alias("sketch"))
+
+
+def returning_addresses(sketches: DataFrame, days: int = 7, log_entries: int = 15) -> DataFrame:
+    """Addresses that come back or are lost between periods of ``days`` days: ``period_start, active, returned, lost``.
+
+    Everything comes from the daily ``sketches``: their union is a period, its
+    intersection with the period before gives those who returned and its
+    difference those who were lost.  Figures are exact for up to about ``2 ** log_entries``
+    addresses in two periods; beyond that they are off by about 0.6% of them
+    (one standard error).  Periods count from ``DEFAULT_START`` and have no gaps.
+    """
+    first_day = F.lit(DEFAULT_START)
+    number = F.floor(F.datediff("date", first_day) / days).cast("int")
+    periods = sketches.groupBy(number.alias("number")).agg(F.theta_union_agg("sketch", log_entries).alias("sketch"))
+    span = periods.agg(F.min("number").alias("first"), F.max("number").alias("last")).where("first is not null")
+    every = span.select(F.explode(F.sequence("first", "last")).alias("number")).join(periods, "number", "left")
+    # One row per period: the calendar bounds this window.
+    both = every.withColumn("before", F.lag("sketch").over(Window.orderBy("number")))
+
+    def count(sketch) -> Column:
+        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("long")
+
+    return both.select(
+        F.date_add(first_day, F.col("number") * days).alias("period_start"),
+        count("sketch").alias("active"),
+        count(F.theta_intersection("sketch", "before")).alias("returned"),
+        F.when(F.col("sketch").isNull(), count("before")).otherwise(count(F.theta_difference("before", "sketch"))).alias("lost"),
+    )

@@ -465,5 +465,18 @@ def contract_creations_daily(spark: SparkSession, data_dir: str, end=None) -> Da
     return act.contract_creations_daily(eth_sources(spark, data_dir).traces, end)
 
 
+def returning_addresses(
+    spark: SparkSession, data_dir: str, end=None, days: int = 7, output_dir: str | None = None
+) -> DataFrame:
+    """Addresses that return or are lost from period to period, from a table of daily sketches.
+
+    The table is written to ``output_dir`` (or the checkpoint folder) and answers any other
+    length of period too, by ``activity.returning_addresses``.
+    """
+    path = output_dir or ing.scratch_folder(spark, "address-sketches")
+    act.daily_address_sketches(eth_sources(spark, data_dir), end).write.mode("overwrite").parquet(path)
+    return act.returning_addresses(spark.read.parquet(path), days)
+
+
 def address_first_funding(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
     return act.address_first_funding(eth_sources(spark, data_dir).traces, end)

@@ -12,7 +12,7 @@ from chainbook.plans import queries
 # streams) or that need a checkpoint; their per-round plans are checked elsewhere.
 BUILT_EAGERLY = {"transfer_graph_components", "transfer_graph_pagerank", "ranked_daily_balances", "daily_gini_exact",
                  "gini_sample", "daily_gini", "fund_flow_trace", "network_daily_report", "transfer_circles", "transfer_graph_core", "transfer_graph_communities",
-                 "counterparty_twins"}
+                 "counterparty_twins", "returning_addresses"}
 BATCH_QUERIES = sorted(
     name for name in dir(queries)
     if not name.startswith("_") and callable(getattr(queries, name))
