@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chainbook.llm.text import ascii_lower
+from chainbook.llm.text import text_bytes
 
 
 class Node:
@@ -139,6 +139,21 @@ def distinct_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", kee
     )
 
 
+def _digests(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``key`` and ``text_sha256`` of every row, from the same bytes as the owners' digests.
+
+    Spark's string functions would replace malformed bytes, so the text is taken as it is stored.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = [hashlib.sha256(body.lower()).hexdigest() for body in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.string())], names=["key", "text_sha256"])
+
+    given = docs.select(F.col(key).alias("key"), text_bytes(text).alias("text"))
+    return given.mapInArrow(digest, f"key {given.schema['key'].dataType.simpleString()}, text_sha256 string")
+
+
 def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: str = "largest") -> DataFrame:
     """``docs`` with one row left of every distinct text, columns as they were."""
     return distinct_texts(docs, key, text, keep).select("row.*")
@@ -154,9 +169,7 @@ def duplicate_report(docs: DataFrame, key: str = "doc_id", text: str = "text", k
     owners = distinct_texts(docs, key, text, keep).select(
         "text_sha256", F.col(f"row.{key}").alias("keep_id"), F.col("copies").alias("group_size")
     )
-    digest = F.sha2(ascii_lower(F.coalesce(F.col(text), F.lit(""))).cast("binary"), 256)
-    return (
-        docs.select(F.col(key), digest.alias("text_sha256"))
-        .join(owners, "text_sha256")
-        .select(key, "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    digests = _digests(docs, key, text)
+    return digests.join(owners, "text_sha256").select(
+        F.col("key").alias(key), "keep_id", "group_size", F.col("key").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

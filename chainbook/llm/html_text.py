@@ -7,7 +7,8 @@ the mean punctuation of its blocks are taken, smoothed with the other paths of
 the same parent, multiplied and compared with the best path of the page.
 The element that holds nearly all text of the paths that hold up is the
 article: every block in it is main text, short titles, list items and table
-cells too, unless an element marks it as something beside the article.
+cells too, unless an element marks it as something beside the article.  Of the
+blocks elsewhere only a headline counts, and only if the article has none.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
 OUTSIDE = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog "
+    "head script style noscript template nav footer aside button select textarea iframe object svg canvas dialog "
     "menu".split()
 )
 # Words in a class or id that mark a block as something beside the article.
@@ -37,6 +38,8 @@ BESIDE = frozenset(
     "footer masthead menu nav navbar navigation newsletter notice popup promo promotion related share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# Class names or ids that begin like this hold readers' comments, however much text that is.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|commentlist|discussion|disqus|replies|respond|responses)\b")
 # Elements that hold an article, and those whose class or id says nothing about their text.
 ARTICLE = frozenset({"article", "main"})
 PAGE_WIDE = ARTICLE | {"html", "body"}
@@ -59,11 +62,14 @@ CONTAINER_SHARE = 0.8
 
 @dataclass(slots=True)
 class Element:
-    """An element of a page; ``parent`` is its parent's number, ``chars`` and ``articles`` count what it holds."""
+    """An element of a page; ``parent`` is its parent's number, ``chars`` and ``articles`` count what it holds.
+
+    ``path`` numbers the tags and names from the root to it; elements with equal ones share it.
+    """
 
     parent: int
     tag: str
-    step: str = ""
+    path: int = 0
     outside: bool = False
     marked: bool = False
     in_article: bool = False
@@ -73,10 +79,11 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text between block elements, with the number of its element and the path to it."""
+    """A run of text between block elements, with the number of its element, its path and the path above."""
 
     element: int
-    path: tuple[str, ...]
+    path: int
+    above: int
     text: str
 
 
@@ -86,6 +93,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.elements = [Element(0, "")]
+        self.paths: dict[tuple[int, str], int] = {}
         self.open: list[tuple[str, int]] = []  # tag and number
         self.parts: list[str] = []
         self.blocks: list[Block] = []
@@ -95,8 +103,9 @@ class _Blocks(HTMLParser):
         self.parts = []
         at = self.open[-1][1] if self.open else 0
         if text and not self.elements[at].outside:
-            self.elements[at].chars += len(text)
-            self.blocks.append(Block(at, tuple(self.elements[n].step for _, n in self.open), text))
+            element = self.elements[at]
+            element.chars += len(text)
+            self.blocks.append(Block(at, element.path, self.elements[element.parent].path, text))
 
     def _close(self, at: int) -> None:
         self.end_block()
@@ -123,11 +132,13 @@ class _Blocks(HTMLParser):
         at = self.open[-1][1] if self.open else 0
         parent = self.elements[at]
         in_article = parent.in_article or parent.tag in ARTICLE
-        outside = parent.outside or tag in OUTSIDE or tag == "header" and not in_article
-        marked = tag not in PAGE_WIDE and not BESIDE.isdisjoint(NAME.findall(marks))
+        comments = tag not in ("html", "body", "main") and COMMENTS.search(marks)
+        outside = parent.outside or tag in OUTSIDE or tag == "header" and not in_article or bool(comments)
+        # Some sites wrap the whole page in one form, so a form is judged by what it holds.
+        marked = tag == "form" or tag not in PAGE_WIDE and not BESIDE.isdisjoint(NAME.findall(marks))
         self.open.append((tag, len(self.elements)))
-        step = f"{tag}.{marks}" if marks else tag
-        self.elements.append(Element(at, tag, step, outside, marked, in_article, articles=int(tag in ARTICLE)))
+        path = self.paths.setdefault((parent.path, f"{tag}.{marks}"), len(self.paths) + 1)
+        self.elements.append(Element(at, tag, path, outside, marked, in_article, articles=int(tag in ARTICLE and not outside)))
 
     def handle_endtag(self, tag):
         if tag in INLINE or tag in VOID:
@@ -164,20 +175,20 @@ def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
     return elements, [block for block in parser.blocks if not elements[block.element].outside]
 
 
-def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
+def content_paths(blocks: list[Block]) -> set[int]:
     """Paths whose smoothed and fused ratios reach a share of the best path's."""
-    sums: dict[tuple, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    for path, text in ((block.path, block.text) for block in blocks):
-        for of in (path, ("siblings", *path[:-1])):
+    sums: dict[tuple[str, int], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
+    for block in blocks:
+        for of in (("path", block.path), ("siblings", block.above)):
             total = sums[of]
             total[0] += 1
-            total[1] += len(text)
-            total[2] += len(PUNCTUATION.findall(text)) + 1
+            total[1] += len(block.text)
+            total[2] += len(PUNCTUATION.findall(block.text)) + 1
     fused = {}
-    for path in {block.path for block in blocks}:
+    for path, above in {(block.path, block.above) for block in blocks}:
         ratios = []
         for feature in (1, 2):
-            own, around = sums[path], sums[("siblings", *path[:-1])]
+            own, around = sums["path", path], sums["siblings", above]
             ratios.append(OWN_SHARE * own[feature] / own[0] + (1 - OWN_SHARE) * around[feature] / around[0])
         fused[path] = ratios[0] * ratios[1]
     best = max(fused.values(), default=0.0)
@@ -187,8 +198,8 @@ def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
 def in_container(elements: list[Element], blocks: list[Block]) -> list[bool]:
     """For every element whether it lies in the article that ``blocks`` are the long texts of.
 
-    The article is the innermost element with nearly all of their text, or the
-    ``article`` or ``main`` element around it.
+    The article is the innermost element with nearly all of their text, or an
+    ``article`` or ``main`` element that lies around it or has most of that text.
     """
     held = [0] * len(elements)
     for block in blocks:
@@ -199,7 +210,11 @@ def in_container(elements: list[Element], blocks: list[Block]) -> list[bool]:
     for at in range(len(elements) - 1, 0, -1):
         held[elements[at].parent] += held[at]
     # Elements with more than half of the text lie in each other, the innermost last.
-    article = max(at for at, chars in enumerate(held) if chars >= CONTAINER_SHARE * held[0])
+    article = max(
+        at
+        for at, chars in enumerate(held)
+        if chars >= CONTAINER_SHARE * held[0] or elements[at].tag in ARTICLE and 2 * chars > held[0]
+    )
     if elements[article].in_article:
         while elements[article].tag not in ARTICLE:
             article = elements[article].parent
@@ -214,7 +229,8 @@ def main_text(html: str) -> str:
     elements, blocks = page_blocks(html)
     chosen = content_paths(blocks)
     inside = in_container(elements, [block for block in blocks if block.path in chosen])
-    return "\n".join(b.text for b in blocks if inside[b.element] or b.path in chosen or elements[b.element].tag == "h1")
+    titled = any(inside[b.element] and elements[b.element].tag == "h1" for b in blocks)
+    return "\n".join(b.text for b in blocks if inside[b.element] or not titled and elements[b.element].tag == "h1")
 
 
 def extract_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html: str = "html") -> DataFrame:

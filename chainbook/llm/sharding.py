@@ -15,21 +15,22 @@ from pyspark.sql import functions as F
 
 SHARDS_PER_RACK = 4
 RACKS_PER_REGION = 2
+FIRST_SHARDS = 16
 SLOT_GROUPS = 4096
 
 
-def shard_tree(shards: int, added: int = 0) -> dict:
-    """Regions of racks of equal shards; ``added`` later shards get a region each.
+def shard_tree(shards: int) -> dict:
+    """Regions of racks of equal shards, and a region for each shard after the first ``FIRST_SHARDS``.
 
-    A leaf is a shard number.  New shards stand in regions of their own, so no
-    weight inside an older region changes and they take rows only into themselves.
+    A leaf is a shard number.  A shard with a region of its own changes no weight
+    inside an older one, so it takes rows only into itself.
     """
     per_region = SHARDS_PER_RACK * RACKS_PER_REGION
     tree = {}
-    for shard in range(shards):
+    for shard in range(min(shards, FIRST_SHARDS)):
         region = tree.setdefault(f"region-{shard // per_region}", {})
         region.setdefault(f"rack-{shard // SHARDS_PER_RACK}", {})[f"shard-{shard}"] = (shard, 1.0)
-    for shard in range(shards, shards + added):
+    for shard in range(FIRST_SHARDS, shards):
         tree[f"added-{shard}"] = {f"rack-of-{shard}": {f"shard-{shard}": (shard, 1.0)}}
     return tree
 
@@ -93,7 +94,8 @@ def shard_rows(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "t
     """Shard, slot and next shard of every row of ``docs``.
 
     Returns ``key``, the text's size in bytes plus one, its CRC-32, ``shard``,
-    ``slot`` and ``grown_shard``, the shard once one more exists.  A null text
+    ``slot`` and ``grown_shard``, the shard once one more exists.  From ``FIRST_SHARDS``
+    shards on, a row's next shard is its present one or the new one.  A null text
     counts as empty, null keys share one shard, and repeated rows each get a
     slot of their own.  An empty table gives an empty result.
     """
@@ -103,6 +105,6 @@ def shard_rows(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "t
         (F.octet_length(content) + 1).cast("long").alias("size"),
         F.crc32(content.cast("binary")).alias("text_crc32"),
         place(F.col(key), shard_tree(shards)).cast("int").alias("shard"),
-        place(F.col(key), shard_tree(shards, added=1)).cast("int").alias("grown_shard"),
+        place(F.col(key), shard_tree(shards + 1)).cast("int").alias("grown_shard"),
     )
     return number_slots(placed, "shard", [key, "text_crc32", "size"])
