@@ -29,7 +29,8 @@ from chainbook.llm.text import text_bytes
 # Spaces with the word behind them, or the spaces that end a text.
 UNIT = re.compile(r" *[^ ]+| +")
 SPACE = "▁"  # stands for a space in the vocabulary
-CHARACTERS_AT_ONCE = 1_000_000
+CHARACTERS_AT_ONCE = 3_000_000
+LEADING_BITS = 20
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 FOUND = "draw int, ids array<int>, log_prob double, perturbed double, inclusion double"
 
@@ -58,6 +59,18 @@ class Vocabulary:
         hashes = np.array(list(known), np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.numbers = hashes[order], np.array(list(known.values()), np.int64)[order]
+        # Where the hashes with the same leading bits begin; few share them.
+        self.leading = np.searchsorted(self.hashes, np.arange(1 << LEADING_BITS, dtype=np.uint64) << np.uint64(64 - LEADING_BITS))
+        self.steps = int(np.bincount((self.hashes >> np.uint64(64 - LEADING_BITS)).astype(np.int64)).max())
+
+    def find(self, value: np.ndarray) -> np.ndarray:
+        """Place of each hash, or of the next larger one, among the known ones."""
+        at = self.leading[(value >> np.uint64(64 - LEADING_BITS)).astype(np.int64)]
+        last = len(self.hashes) - 1
+        for _ in range(self.steps):
+            at = np.minimum(at, last)
+            at += self.hashes[at] < value
+        return np.minimum(at, last)
 
     def decode(self, ids) -> str:
         """The text that a segmentation spells, without the space put before it."""
@@ -100,7 +113,7 @@ class Lattice:
         while len(active):
             value = (value + codes[active + size] + np.uint64(1)) * HASH_STEP
             size += 1
-            at = np.minimum(np.searchsorted(words.hashes, value), len(words.hashes) - 1)
+            at = words.find(value)
             known = words.hashes[at] == value
             active, value, at = active[known], value[known], at[known]
             whole = words.numbers[at] >= 0
@@ -120,7 +133,9 @@ class Lattice:
         weight = np.where(number >= 0, words.weight[np.maximum(number, 0)], 0.0)
         weight[len(weight) - len(spelt) :] = width * words.byte_weight
 
-        order = np.lexsort((size_of, start, left[start]))
+        # Numbers that no two edges share sort faster than several keys do.
+        sizes_up_to = int(size_of.max(initial=0)) + 1
+        order = np.argsort((left[start] * len(codes) + start) * sizes_up_to + size_of)
         start, size_of, number, weight = start[order], size_of[order], number[order], weight[order]
         source, target = position[start], position[start] + size_of
         total = np.zeros(int(ends[-1]) + 1)
@@ -130,7 +145,7 @@ class Lattice:
             firsts = np.flatnonzero(np.diff(source[a:b], prepend=-1))
             total[source[a:b][firsts]] = np.logaddexp.reduceat(weight[a:b] + total[target[a:b]], firsts)
         share = np.exp(weight + total[target] - total[source])
-        order = np.argsort(source, kind="stable")
+        order = np.argsort(source * sizes_up_to + target - source)
         self.target, self.number, self.share = target[order], number[order], share[order]
         self.log_share = np.log(np.maximum(self.share, 1e-300))
         count = np.bincount(source, minlength=len(total))
@@ -143,7 +158,13 @@ class Lattice:
         """An edge from each position, drawn by its share."""
         low, high = self.first[at], self.last[at]
         goal = self.sum[low] + uniform * (self.sum[high] - self.sum[low])
-        return np.clip(np.searchsorted(self.sum, goal, side="right") - 1, low, high - 1)
+        edge, high, beyond = low.copy(), high - 1, np.arange(len(at))
+        while len(beyond):
+            # A position has few edges, so stepping through them beats a search among all.
+            here = edge[beyond]
+            beyond = beyond[(here < high[beyond]) & (self.sum[here + 1] <= goal[beyond])]
+            edge[beyond] += 1
+        return edge
 
 
 def _uniform(seed: np.ndarray, *parts) -> np.ndarray:
@@ -287,10 +308,12 @@ def segmentations(texts: list[str], seeds: np.ndarray, words: Vocabulary, k: int
 def _ids(numbers: np.ndarray, words: Vocabulary) -> np.ndarray:
     if (numbers >= 0).all():
         return numbers.astype(np.int32)
-    ids: list[int] = []
-    for n in numbers.tolist():
-        ids += [n] if n >= 0 else [words.first_byte + b for b in chr(-1 - n).encode()]
-    return np.array(ids, np.int32)
+    codes = np.maximum(-1 - numbers, 0)
+    width = 1 + (codes >= 0x80).astype(int) + (codes >= 0x800) + (codes >= 0x10000)
+    ids = np.repeat(numbers, width)
+    spelt = codes[numbers < 0].astype("<u4").tobytes().decode("utf-32-le").encode()
+    ids[ids < 0] = np.frombuffer(spelt, np.uint8).astype(np.int64) + words.first_byte
+    return ids.astype(np.int32)
 
 
 def sample_segmentations(docs: DataFrame, model: str, k: int, key: str = "doc_id", text: str = "text") -> DataFrame:
