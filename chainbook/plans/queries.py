@@ -35,7 +35,7 @@ from chainbook.operators import supply as sup
 from chainbook.operators import circles, communities, cores, twins
 from chainbook.plans.network_report import write_network_report
 from chainbook.sources import ingest as ing
-from chainbook.streaming import jobs
+from chainbook.streaming import jobs, unmatched_fees
 from chainbook.sources.tables import CHAIN_TABLES, DAY_FOLDER, chain_block_sources, eth_sources, read_table, table_path
 
 DEFAULT_START = bal.DEFAULT_START
@@ -447,6 +447,12 @@ def streaming_daily_hashrate(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.keep_daily_hashrate(spark, jobs.stream_path(data_dir, "eth_blocks"), state, checkpoint)
 
 
+def streaming_unmatched_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fees per day, and those whose block has not arrived, from the transaction and block streams."""
+    state, checkpoint = _stream_folders(spark, "stream-unmatched-fees")
+    return unmatched_fees.keep_unmatched_fees(spark, _ledger_paths(data_dir), state, checkpoint)
+
+
 def daily_balances_float_order(
     spark: SparkSession, data_dir: str, start=DEFAULT_START, end=None, as_of=None
 ) -> DataFrame:
