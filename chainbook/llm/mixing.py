@@ -2,8 +2,13 @@
 
 The words of every source are added up and give its rate: how often each of its
 words is to be taken.  A document is emitted as often as the whole part of the
-rate says, and once more with the fraction's probability, drawn from a hash of
-its key, so that a rerun takes the same copies.
+rate says, and once more with the fraction's probability.
+
+These draws are seeded by hashes, so a rerun takes the same copies.  They are
+spread evenly over a source's documents in order of their size: of any few
+neighbours, about the fraction gets a further copy.  A source then comes
+several times nearer to its target than with separate draws, which matters
+where a few long documents hold much of it.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
-    """``(source, source_size, target)`` from rows of ``(source, size)``.
+    """``(position, source, source_size, target)`` from rows of ``(source, size)``.
 
     Sources in order of their code points, null last, get ``weights`` in turn and
     share the words of all sources by them.  A target stops at ``most`` times
@@ -41,7 +46,7 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS
     weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), F.pmod(position, F.lit(len(weights))).cast("int"))
     shares = checkpoint_reliably(
         totals.join(ranks, "source", "left").select(
-            "source", "source_size", weight.alias("weight"), (F.col("source_size") * float(most)).alias("most")
+            position.alias("position"), "source", "source_size", weight.alias("weight"), (F.col("source_size") * float(most)).alias("most")
         )
     )
     level, stopped = 0.0, -1
@@ -56,13 +61,43 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS
         if not row["open"] or row["stopped"] == stopped:
             break
         level, stopped = (row["words"] - row["taken"]) / row["open"], row["stopped"]
-    return shares.select("source", "source_size", F.least(F.col("weight") * level, "most").alias("target"))
+    return shares.select("position", "source", "source_size", F.least(F.col("weight") * level, "most").alias("target"))
+
+
+def _unit(hashed: Column) -> Column:
+    """A number from 0 up to 1 from the upper bits of a hash."""
+    return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
+
+
+def _sized(docs: DataFrame, key: str, text: str, source: str) -> list[Column]:
+    """What decides how often a row is taken: its source, its size and a hash of its key."""
+    return [
+        docs[source].alias("source"),
+        word_count(docs[text]).alias("size"),
+        F.xxhash64(docs[key], F.lit(SEED)).alias("hash"),
+    ]
+
+
+def copies(sized: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
+    """``source_size``, ``target`` and ``copies`` for every distinct ``(source, size, hash)`` in ``sized``."""
+    # Read back from files, so that Spark knows the size and broadcasts the table only if it is small.
+    targets = stored(source_targets(sized.select("source", "size"), weights, most), "source-targets")
+    places = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
+        "position", F.struct("size", "hash").alias("place")
+    )
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    whole, fraction = F.floor(rate), rate - F.floor(rate)
+    start = _unit(F.xxhash64("source", F.lit(SEED)))
+    further = F.floor(start + (F.col("above") + 1) * fraction) - F.floor(start + F.col("above") * fraction)
+    return (
+        ranks_above(places, "position", "place")
+        .join(targets, "position")
+        .select("source", "place.size", "place.hash", "source_size", "target", (whole + further).cast("long").alias("copies"))
+    )
 
 
-def copies(key: Column, rate: Column) -> Column:
-    """How often the row with this key is taken at ``rate`` copies a row on average."""
-    unit = F.shiftrightunsigned(F.xxhash64(key, F.lit(SEED)), 11) / float(1 << 53)
-    return (F.floor(rate) + (unit < rate - F.floor(rate)).cast("long")).cast("long")
+def _same_place(a: DataFrame, b: DataFrame, source: str = "source", size: str = "size", hashed: str = "hash") -> Column:
+    return a[source].eqNullSafe(b["source"]) & (a[size] == b["size"]) & (a[hashed] == b["hash"])
 
 
 def mixture_plan(
@@ -71,16 +106,13 @@ def mixture_plan(
     """For every row ``key``, its ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
     A null text has no words; null sources count as one source.  Rows that
-    repeat a key are taken equally often, null keys too.  Sources without words
-    have a target of 0, and none of their rows is taken.
+    repeat both key and size are taken equally often, null keys too.  Sources
+    without words have a target of 0, and none of their rows is taken.
     """
-    sized = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("of"), word_count(F.col(text)).alias("size")), "sizes")
-    targets = source_targets(sized.select(F.col("of").alias("source"), "size"), weights, most)
-    # Read back from files, so that Spark knows the size and broadcasts the table only if it is small.
-    known = stored(targets, "source-targets")
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    return sized.join(known, sized["of"].eqNullSafe(known["source"])).select(
-        F.col("key").alias(key), "size", "source_size", "target", copies(F.col("key"), rate).alias("copies")
+    sized = stored(docs.select(docs[key].alias("key"), *_sized(docs, key, text, source)), "sizes")
+    decided = copies(sized, weights, most)
+    return sized.join(decided, _same_place(sized, decided)).select(
+        F.col("key").alias(key), sized["size"], "source_size", "target", "copies"
     )
 
 
@@ -88,12 +120,10 @@ def mix_sources(
     docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights=WEIGHTS, most=MOST_REPEATS
 ) -> DataFrame:
     """The mixture itself: rows of ``docs``, each as often as :func:`mixture_plan` says, columns as they were."""
-    sizes = docs.select(F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
-    of, rate = unused_name(docs, "_of"), unused_name(docs, "_rate")
-    rates = source_targets(sizes, weights, most).select(
-        F.col("source").alias(of), F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias(rate)
-    )
-    known = stored(rates, "source-rates")
-    taken = F.array_repeat(F.lit(0), copies(docs[key], known[rate]).cast("int"))
-    columns = [docs[f"`{name}`"] for name in docs.columns]
-    return docs.join(known, docs[source].eqNullSafe(known[of])).select(*columns, F.explode(taken).alias(rate)).drop(rate)
+    size, hashed, taken = (unused_name(docs, stem) for stem in ("_size", "_hash", "_taken"))
+    parts = _sized(docs, key, text, source)
+    decided = copies(stored(docs.select(*parts), "sizes"), weights, most)
+    given = docs.withColumns({size: parts[1], hashed: parts[2]})
+    repeats = F.explode(F.array_repeat(F.lit(0), decided["copies"].cast("int"))).alias(taken)
+    columns = [given[f"`{name}`"] for name in docs.columns]
+    return given.join(decided, _same_place(given, decided, source, size, hashed)).select(*columns, repeats).drop(taken)

@@ -65,7 +65,17 @@ def test_taken_words_come_near_the_targets(spark):
         taken[rows[row["doc_id"]][1]] += row["size"] * row["copies"]
         target[rows[row["doc_id"]][1]] = row["target"]
     for source, words in taken.items():
-        assert words == pytest.approx(target[source], rel=0.03)
+        assert words == pytest.approx(target[source], rel=0.002)
+
+
+def test_long_documents_keep_their_source_near_its_target(spark):
+    # Lengths fall like 1/n, so the longest document holds a seventh of its source.
+    rows = [("w " * (20_000 // (1 + i // 3)), f"s{i % 3}") for i in range(1800)]
+    taken, target = collections.Counter(), {}
+    for row in mixing.mixture_plan(table(spark, rows)).collect():
+        taken[rows[row["doc_id"]][1]] += row["size"] * row["copies"]
+        target[rows[row["doc_id"]][1]] = row["target"]
+    assert all(abs(taken[source] - target[source]) <= 20_000 for source in target)
 
 
 def test_mixture_repeats_rows_as_planned(spark):
