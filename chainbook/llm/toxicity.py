@@ -20,9 +20,9 @@ from chainbook.llm.text import fold, text_bytes, words
 
 BUCKETS = 1 << 20
 BEGINNINGS = (4, 5)
-# Labelled rows to learn from, and the terms that get parameters.
+# Labelled rows to learn from.
 TRAINING_ROWS = 12_000
-TERMS = 4096
+# Standard errors by which a term's presence must shift the share of toxic texts.
 LEAST_CONTRAST = 4.0
 FACTORS = 4
 STEPS = 300
@@ -59,12 +59,41 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -40, 40))))
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, terms: int = TERMS) -> FactorizationMachine:
+def _shifts(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """By how many standard errors each bucket's texts differ from all given ones in their share of toxic texts."""
+    sizes = [len(text) for text in texts]
+    held = np.concatenate(texts)
+    seen = np.bincount(held, minlength=BUCKETS)
+    bad = np.bincount(held, np.repeat(toxic, sizes), BUCKETS)
+    share = toxic.mean()
+    return np.abs(bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
+
+
+def telling_terms(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Buckets that shift the share of toxic texts, alone or beside one that does so alone.
+
+    The second kind is judged among the texts that hold the first: a group's name
+    says nothing by itself, but much where an insult stands.
+    """
+    alone = np.flatnonzero(_shifts(texts, toxic) >= LEAST_CONTRAST)
+    telling = np.zeros(BUCKETS, bool)
+    telling[alone] = True
+    # Texts by the buckets that they hold.
+    mine = [text[telling[text]] for text in texts]
+    row = np.repeat(np.arange(len(texts)), [len(at) for at in mine])
+    bucket = np.concatenate(mine)
+    row = row[np.argsort(bucket, kind="stable")]
+    for holders in np.split(row, np.cumsum(np.bincount(np.searchsorted(alone, bucket), minlength=len(alone)))[:-1]):
+        if 0 < toxic[holders].sum() < len(holders):
+            telling |= _shifts([texts[i] for i in holders], toxic[holders]) >= LEAST_CONTRAST
+    return np.flatnonzero(telling)
+
+
+def fit(texts: list[np.ndarray], toxic: np.ndarray) -> FactorizationMachine:
     """Fit by logistic loss with Adam over all rows at once.
 
-    Only buckets whose presence differs by ``LEAST_CONTRAST`` standard errors
-    between the labels take part, at most ``terms`` of them: rarer ones would be
-    learned by heart.  Without both labels the machine gives the share of toxic rows.
+    Only ``telling_terms`` take part: others would be learned by heart.  Without
+    both labels the machine gives the share of toxic rows.
     """
     toxic = np.asarray(toxic, float)
     places = np.full(BUCKETS, -1, np.int32)
@@ -72,14 +101,7 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, terms: int = TERMS) -> Facto
     bias = float(np.log(rate / (1 - rate)))
     if not 0 < toxic.sum() < len(toxic):
         return FactorizationMachine(places, bias, np.zeros(1), np.zeros((1, FACTORS)))
-    seen, bad = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for text, label in zip(texts, toxic):
-        seen[text] += 1  # a text's buckets are distinct
-        bad[text] += label
-    share = toxic.mean()
-    contrast = np.abs(bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
-    chosen = np.argsort(-contrast, kind="stable")[:terms]
-    chosen = chosen[contrast[chosen] >= LEAST_CONTRAST]
+    chosen = telling_terms(texts, toxic)
     places[chosen] = np.arange(len(chosen))
     chosen_of = [at[at >= 0] for at in (places[text] for text in texts)]
     row = np.repeat(np.arange(len(texts)), [len(at) for at in chosen_of])

@@ -131,6 +131,24 @@ def test_factorization_machine_learns_a_pair_that_no_single_term_gives_away():
     assert score("rude them") > 0.9 and max(score("rude"), score("them"), score("")) < 0.2
 
 
+def test_rare_insult_counts_only_beside_a_common_group_name():
+    pick = random.Random(6)
+    texts, toxic = [], []
+    for _ in range(6000):
+        insult, group = pick.random() < 0.02, pick.random() < 0.2
+        texts.append(toxicity.term_buckets(f"{'rude ' * insult}{'them ' * group}{prose(pick.random(), 8)}".encode()))
+        toxic.append(insult and group)
+    machine = toxicity.fit(texts, np.array(toxic))
+    score = lambda text: machine.score(toxicity.term_buckets(text.encode()))
+    assert score("rude them") > 0.3 > max(score("rude"), score("them"), score(""))
+    # The score is the plain sum over all terms and all their pairs.
+    for text in texts[:50]:
+        at = [i for i in machine.places[text] if i >= 0]
+        pairs = sum(float(machine.factors[a] @ machine.factors[b]) for k, a in enumerate(at) for b in at[:k])
+        raw = machine.bias + sum(machine.weights[a] for a in at) + pairs
+        assert math.isclose(machine.score(text), 1 / (1 + math.exp(-raw)), rel_tol=1e-9)
+
+
 def test_toxicity_on_odd_rows_and_without_labels(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     rows = toxicity.score_toxicity(documents([*ODD, (None, "x")]), labels).collect()
