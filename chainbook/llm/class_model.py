@@ -2,14 +2,14 @@
 
 Every word belongs to one class.  A text's probability is that of its chain of
 classes times that of each word within its class.  Exchange clustering finds
-the classes: one after another, words move to the class that raises the
-likelihood of the corpus most, given how often each class stands before and
-after them.
-
-Word counts cover the whole training part.  Words are told apart by their share
-of all tokens, which bounds each list whatever the size of the corpus: frequent
-ones are clustered, the next keep their own counts at hand in one class for
-rare words, and the long tail meets its counts in a join.
+the classes: words move to the class that raises the likelihood of the corpus
+most, given how often each class stands before and after them.
+
+Frequent words, told by their share of all tokens, are exchanged in several
+passes.  Every other word seen at least ``LEAST_COUNT`` times then joins the
+class that fits its neighbours best; Spark gathers the neighbours and assigns the
+words, so that the clustered vocabulary grows with the corpus, and the number of
+classes with it.  Only words seen less often share one class for rare words.
 """
 
 from __future__ import annotations
@@ -27,14 +27,19 @@ from chainbook.operators.ranking import checkpoint_reliably
 
 FOLDS, HELD_OUT = 5, 1
 END = b""  # closes every text; no word is empty
-CLASSES = 24
-# One in so many tokens is the least share of clustered words, and of words with counts at hand.
-CLUSTERED = 30_000
+# One in so many tokens is the least share of exchanged words, and of words with classes at hand.
+EXCHANGED = 30_000
 AT_HAND = 500_000
+LEAST_COUNT = 3
 PASSES = 6
 COUNTED_AT_ONCE = 200_000
 
 
+def class_count(distinct: int) -> int:
+    """Number of classes for a vocabulary, those of text ends (0) and rare words (1) included."""
+    return 4 + round(4 * distinct**0.25)
+
+
 def _count_words(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts: Counter = Counter()
 
@@ -77,19 +82,19 @@ def _class_chain(ids: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray
     return numbers, classes[numbers]
 
 
-def _neighbours(classes: np.ndarray, clustered: int):
-    """Counts of classes around each clustered word, and of pairs of classes at word ``clustered``."""
+def _neighbours(classes: np.ndarray, size: int, exchanged: int):
+    """Counts of the ``size`` classes around each exchanged word, and of pairs of classes behind the last word."""
 
     def counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        beside = np.zeros(clustered * 2 * CLASSES, np.int64)
-        pairs = np.zeros(CLASSES * CLASSES, np.int64)
+        beside = np.zeros(exchanged * 2 * size, np.int64)
+        pairs = np.zeros(size * size, np.int64)
         for part in parts:
             numbers, chain = _class_chain(list(part["ids"]), classes)
-            pairs += np.bincount(chain[:-1] * CLASSES + chain[1:], minlength=len(pairs))
-            inner = np.flatnonzero((numbers[1:-1] > 0) & (numbers[1:-1] < clustered)) + 1
-            at = numbers[inner].astype(np.int64) * 2 * CLASSES
+            pairs += np.bincount(chain[:-1] * size + chain[1:], minlength=len(pairs))
+            inner = np.flatnonzero((numbers[1:-1] > 0) & (numbers[1:-1] < exchanged)) + 1
+            at = numbers[inner].astype(np.int64) * 2 * size
             beside += np.bincount(at + chain[inner - 1], minlength=len(beside))
-            beside += np.bincount(at + CLASSES + chain[inner + 1], minlength=len(beside))
+            beside += np.bincount(at + size + chain[inner + 1], minlength=len(beside))
         both = np.concatenate([beside, pairs])
         slots = np.flatnonzero(both)
         yield pd.DataFrame({"slot": slots, "n": both[slots]})
@@ -97,20 +102,29 @@ def _neighbours(classes: np.ndarray, clustered: int):
     return counted
 
 
-def exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Move each clustered word, most frequent first, to its best class.
+def likelihood(pairs: np.ndarray) -> float:
+    """The part of the corpus's log-likelihood that depends on the classes."""
+    information = lambda x: float((x * np.log(np.maximum(x, 1))).sum())
+    return information(pairs) - information(pairs.sum(axis=0)) - information(pairs.sum(axis=1))
+
 
-    ``before`` and ``after`` count the classes around each word, ``pairs`` all
-    pairs of neighbouring classes.  Classes 0 (text ends) and 1 (rare words) are fixed.
+def exchange(classes: np.ndarray, beside: np.ndarray, pairs: np.ndarray, moving: np.ndarray) -> np.ndarray:
+    """Move each of the ``moving`` words, most frequent first, to its best class.
+
+    ``beside`` counts the classes before and after each word, ``pairs`` all pairs
+    of neighbouring classes.  Classes 0 (text ends) and 1 (rare words) are fixed.
     """
     classes, pairs = classes.copy(), pairs.astype(float)
     information = lambda x: x * np.log(np.maximum(x, 1))
-    for word in range(1, len(before)):
-        left, right, own = before[word].astype(float), after[word].astype(float), classes[word]
+    for word in moving:
+        left, right = beside[word].astype(float)
+        own = classes[word]
         pairs[own] = np.maximum(pairs[own] - right, 0)
         pairs[:, own] = np.maximum(pairs[:, own] - left, 0)
-        gain = (information(pairs + right) - information(pairs)).sum(axis=1)
-        gain += (information(pairs + left[:, None]) - information(pairs)).sum(axis=0)
+        before, after = np.flatnonzero(left), np.flatnonzero(right)
+        rows, columns = pairs[before], pairs[:, after]
+        gain = (information(columns + right[after]) - information(columns)).sum(axis=1)
+        gain += (information(rows + left[before, None]) - information(rows)).sum(axis=0)
         for totals, n in ((pairs.sum(axis=1), right.sum()), (pairs.sum(axis=0), left.sum())):
             gain -= information(totals + n) - information(totals)
         new = 2 + int(np.argmax(gain[2:]))
@@ -120,14 +134,101 @@ def exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray, pairs:
     return classes
 
 
+def _exchanged_classes(learning: DataFrame, words: int, exchanged: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all numbered words after the exchange, and the counts of pairs of classes.
+
+    Words that move in one pass do not see each other's moves.  A pass that
+    lowers the likelihood is therefore undone and tried again with fewer words.
+    """
+    # The last entry serves number -1.
+    classes = np.ones(words + 1, np.int64)
+    classes[0] = 0
+    classes[1:exchanged] = 2 + np.arange(exchanged - 1) % (size - 2)
+    random, share, best = np.random.default_rng(0), 0.5, None
+    for turn in range(PASSES + 1):
+        found = (
+            learning.mapInPandas(_neighbours(classes, size, exchanged), "slot long, n long")
+            .groupBy("slot")
+            .agg(F.sum("n").alias("n"))
+            .toPandas()
+        )
+        slots = np.zeros(exchanged * 2 * size + size**2, np.int64)
+        slots[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+        pairs = slots[exchanged * 2 * size :].reshape(size, size)
+        value = likelihood(pairs)
+        if best is None or value >= best[0]:
+            best = value, classes, pairs, slots[: exchanged * 2 * size].reshape(exchanged, 2, size)
+        else:
+            share /= 2
+        if turn < PASSES:
+            moving = 1 + np.flatnonzero(random.random(exchanged - 1) < share)
+            classes = exchange(best[1], best[3], best[2], moving)
+    return best[1], best[2]
+
+
+def _surroundings(classes: np.ndarray, size: int, exchanged: int):
+    """Words that were not exchanged, by number or else spelled out, with the classes before and after them."""
+
+    def gathered(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            numbers, chain = _class_chain(list(part["ids"]), classes)
+            around = np.zeros(len(chain), np.int64)
+            around[1:-1] = chain[:-2] * size + chain[2:]
+            tail = around[numbers < 0]
+            yield pd.DataFrame({"id": -1, "word": [w for words in part["tail"] for w in words], "around": tail, "n": 1})
+            at = np.flatnonzero(numbers >= exchanged)
+            both, n = np.unique(numbers[at].astype(np.int64) * size**2 + around[at], return_counts=True)
+            yield pd.DataFrame({"id": both // size**2, "word": END, "around": both % size**2, "n": n})
+
+    return gathered
+
+
+def _best_class(pairs: np.ndarray):
+    """Pandas UDF from a word's surroundings, packed with their counts, to the class that fits them best."""
+    size = len(pairs)
+    totals = pairs.sum(axis=1) + 0.5 * size
+    # The share of each class after a given one, over the class's size; and of each class before a given one.
+    after = np.log((pairs + 0.5) / totals)
+    entered, left = after - np.log(totals), after.T
+    entered, left = entered[:, 2:].copy(), left[:, 2:].copy()
+
+    @F.pandas_udf("int")
+    def best(surroundings: pd.Series) -> pd.Series:
+        out = []
+        for packed in surroundings:
+            around, n = packed >> 32, packed & 0xFFFFFFFF
+            if n.sum() < LEAST_COUNT:
+                out.append(1)
+            else:
+                out.append(2 + int(np.argmax(n @ (entered[around // size] + left[around % size]))))
+        return pd.Series(out, dtype="int32")
+
+    return best
+
+
+def _final_pairs(classes: np.ndarray, size: int):
+    """Counts of pairs of classes once every word has its own."""
+
+    def counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = np.zeros(size * size, np.int64)
+        for part in parts:
+            numbers, chain = _class_chain(list(part["ids"]), classes)
+            chain[numbers < 0] = np.concatenate([np.asarray(x, np.int64) for x in part["tail_class"]])
+            pairs += np.bincount(chain[:-1] * size + chain[1:], minlength=len(pairs))
+        slots = np.flatnonzero(pairs)
+        yield pd.DataFrame({"slot": slots, "n": pairs[slots]})
+
+    return counted
+
+
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Base and class-model log10 probabilities of every row's whole text.
 
     The model learns from the rows whose key is not in the held-out fold.
     ``base_score`` is that of single words with half a count added to each,
     ``score`` that of the class model; ``n_known`` counts tokens, the closing one
-    included, that occur in the training part.  A null text is the closing token
-    alone.  Every row gives one row.
+    included, that occur in the training part, ``n_rare`` those without a class of
+    their own.  A null text is the closing token alone.  Every row gives one row.
     """
     held_out = fold(F.col(key), FOLDS) == HELD_OUT
     texts = docs.select(F.col(key).alias("key"), held_out.alias("held_out"), text_bytes(text).alias("text"))
@@ -146,7 +247,8 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     ends = (counts.where(F.col("word") == END).first() or {"n": 0})["n"]
     vocabulary = [END] + [bytes(row["word"]) for row in frequent]
     n_of = np.array([ends] + [row["n"] for row in frequent], np.int64)
-    clustered = int((n_of[1:] * CLUSTERED >= total).sum()) + 1
+    exchanged = int((n_of[1:] * EXCHANGED >= total).sum()) + 1
+    size = class_count(distinct)
 
     # Numbering rows before the checkpoint fixes the numbers.
     spelled = checkpoint_reliably(
@@ -154,60 +256,80 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             "key", "held_out", "s.*", F.monotonically_increasing_id().alias("row")
         )
     )
-    learning = spelled.where(~F.col("held_out")).select("ids")
-    # The last entry serves number -1: rare words share class 1.
-    classes = np.ones(len(vocabulary) + 1, np.int64)
-    classes[0] = 0
-    classes[1:clustered] = 2 + np.arange(clustered - 1) % (CLASSES - 2)
-    for turn in range(PASSES + 1):
-        found = (
-            learning.mapInPandas(_neighbours(classes, clustered), "slot long, n long")
-            .groupBy("slot")
-            .agg(F.sum("n").alias("n"))
-            .toPandas()
+    learning = spelled.where(~F.col("held_out"))
+    classes, pairs = _exchanged_classes(learning.select("ids"), len(vocabulary), exchanged, size)
+
+    # No word here has a large share of the tokens, so none makes a large group.
+    lexicon = checkpoint_reliably(
+        learning.select("ids", "tail")
+        .mapInPandas(_surroundings(classes, size, exchanged), "id int, word binary, around long, n long")
+        .repartition("id", "word")
+        .groupBy("id", "word", "around")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("id", "word")
+        .agg(F.sum("n").alias("n"), F.collect_list(F.shiftleft("around", 32) + F.col("n")).alias("surroundings"))
+        .select("id", "word", "n", _best_class(pairs)("surroundings").alias("class"))
+    )
+    at_hand = lexicon.where("id >= 0").select("id", "class").toPandas()
+    classes[at_hand["id"].to_numpy(np.int64)] = at_hand["class"].to_numpy(np.int64)
+    rare_words = lexicon.where("class = 1").count()
+
+    tail = (
+        spelled.select("row", F.posexplode("tail").alias("at", "word"))
+        .join(lexicon.where("id < 0").select("word", "n", "class"), "word", "left")
+        .fillna({"n": 0, "class": 1})
+        .groupBy("row")
+        .agg(F.array_sort(F.collect_list(F.struct("at", "class", "n"))).alias("t"))
+    )
+    whole = checkpoint_reliably(
+        spelled.drop("tail")
+        .join(tail, "row", "left")
+        .select(
+            "key",
+            "held_out",
+            "ids",
+            F.coalesce("t.class", F.array().cast("array<int>")).alias("tail_class"),
+            F.coalesce("t.n", F.array().cast("array<bigint>")).alias("tail_n"),
         )
-        slots = np.zeros(clustered * 2 * CLASSES + CLASSES**2, np.int64)
-        slots[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-        pairs = slots[clustered * 2 * CLASSES :].reshape(CLASSES, CLASSES)
-        if turn < PASSES:
-            beside = slots[: clustered * 2 * CLASSES].reshape(clustered, 2, CLASSES)
-            classes = exchange(classes, beside[:, 0], beside[:, 1], pairs)
-
-    following = np.log10((pairs + 0.5) / (pairs.sum(axis=1, keepdims=True) + 0.5 * CLASSES))
-    size_of = pairs.sum(axis=0)
-    rare_room = size_of[1] + 0.5 * (max(distinct - clustered, 0) + 1)
-    own_class = np.maximum(size_of[classes[:clustered]], 1)
-    within = np.concatenate([np.log10(np.maximum(n_of[:clustered], 1) / own_class), np.log10((n_of[clustered:] + 0.5) / rare_room)])
-    alone = np.log10(n_of + 0.5)
+    )
+    found = (
+        whole.where(~F.col("held_out"))
+        .select("ids", "tail_class")
+        .mapInPandas(_final_pairs(classes, size), "slot long, n long")
+        .groupBy("slot")
+        .agg(F.sum("n").alias("n"))
+        .toPandas()
+    )
+    pairs = np.zeros(size**2, np.int64)
+    pairs[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    pairs = pairs.reshape(size, size)
+
+    following = np.log10((pairs + 0.5) / (pairs.sum(axis=1, keepdims=True) + 0.5 * size))
+    # A word's share of its class; half a count is left for each rare word and for unknown ones.
+    spare = np.zeros(size)
+    spare[1] = 0.5
+    room = np.log10(np.maximum(pairs.sum(axis=0), 1) + spare * (rare_words + 1))
     base_room = float(np.log10(total + 0.5 * (distinct + 1)))
 
-    @F.pandas_udf("struct<n_tokens: long, n_tail: long, base: double, classed: double>")
-    def scored(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("struct<n_tokens: long, n_known: long, n_rare: long, base: double, classed: double>")
+    def scored(texts: pd.Series, tail_classes: pd.Series, tail_counts: pd.Series) -> pd.DataFrame:
         out = []
-        for ids in texts:
+        for ids, tail_class, tail_n in zip(texts, tail_classes, tail_counts):
             numbers, chain = _class_chain([ids], classes)
-            numbers = numbers[1:]
-            known = numbers[numbers >= 0]
-            classed = following[chain[:-1], chain[1:]].sum() + within[known].sum()
-            out.append((len(numbers), len(numbers) - len(known), alone[known].sum(), classed))
-        return pd.DataFrame(out, columns=["n_tokens", "n_tail", "base", "classed"])
-
-    known = spelled.select("row", "key", "held_out", scored("ids").alias("s"))
-    tail_counts = counts.where(F.col("n") * AT_HAND < total)
-    tail = (
-        spelled.select("row", F.explode("tail").alias("word"))
-        .join(tail_counts, "word", "left")
-        .groupBy("row")
-        .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("alone"), F.count("n").alias("n_known"))
-    )
-    tail_sum, tail_known = F.coalesce("alone", F.lit(0.0)), F.coalesce("n_known", F.lit(0))
-    known_ends = F.lit(0 if ends else 1)  # without training texts not even the closing token is known
-    return known.join(tail, "row", "left").select(
+            n = n_of[numbers]
+            chain[numbers < 0], n[numbers < 0] = tail_class, tail_n
+            n, own = n[1:], chain[1:]
+            classed = following[chain[:-1], own] + np.log10(np.maximum(n + spare[own], 0.5)) - room[own]
+            out.append((len(n), (n > 0).sum(), (own == 1).sum(), np.log10(n + 0.5).sum() - len(n) * base_room, classed.sum()))
+        return pd.DataFrame(out, columns=["n_tokens", "n_known", "n_rare", "base", "classed"])
+
+    return whole.select("key", "held_out", scored("ids", "tail_class", "tail_n").alias("s")).select(
         F.col("key").alias(key),
         "held_out",
         "s.n_tokens",
-        (F.col("s.n_tokens") - F.col("s.n_tail") + tail_known - known_ends).cast("long").alias("n_known"),
+        "s.n_known",
         F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("s.base") + tail_sum - F.col("s.n_tokens") * base_room).alias("base_score"),
-        (F.col("s.classed") + tail_sum - F.col("s.n_tail") * float(np.log10(rare_room))).alias("score"),
+        F.col("s.base").alias("base_score"),
+        F.col("s.classed").alias("score"),
+        "s.n_rare",
     )

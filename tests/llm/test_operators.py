@@ -119,6 +119,37 @@ def test_class_model_base_scores_and_held_out_gain(documents):
     assert sum(r["score"] for r in judged) > sum(r["base_score"] for r in judged) + 5 * len(judged)
 
 
+def test_words_join_the_class_that_fits_their_neighbours_best(spark):
+    pick = np.random.default_rng(4)
+    size, pairs = 7, pick.integers(0, 50, (7, 7))
+    words = [[(*pick.integers(0, size, 2).tolist(), int(pick.integers(1, 5))) for _ in range(pick.integers(1, 6))] for _ in range(40)]
+    packed = spark.createDataFrame([(i, [(a * size + b << 32) + n for a, b, n in w]) for i, w in enumerate(words)], "i int, w array<long>")
+    best = class_model._best_class(pairs)
+    totals = [sum(row) + 0.5 * size for row in pairs.tolist()]
+    follow = lambda a, b: math.log((pairs[a][b] + 0.5) / totals[a])
+    for i, found in packed.select("i", best("w")).collect():
+        fits = {c: sum(n * (follow(a, c) - math.log(totals[c]) + follow(c, b)) for a, b, n in words[i]) for c in range(2, size)}
+        rare = sum(n for _, _, n in words[i]) < class_model.LEAST_COUNT
+        assert found == 1 if rare else math.isclose(fits[found], max(fits.values()), rel_tol=1e-9)
+
+
+def test_exchange_finds_the_words_that_stand_alike(documents):
+    # Made-up speech in which a word of one kind always follows one of the other.
+    pick = random.Random(8)
+    kinds = [[k + v for v in "aeiou"] for k in "kp"]
+    texts = [" ".join(pick.choice(kinds[i % 2]) for i in range(80)) for _ in range(60)]
+    rows = class_model.score_texts(documents(texts)).where("held_out").collect()
+    # Each word is one of five, not of ten.
+    assert sum(r["score"] for r in rows) / sum(r["n_tokens"] for r in rows) > math.log10(1 / 7)
+
+
+def test_class_model_on_an_empty_table_and_without_training_texts(documents):
+    assert class_model.score_texts(documents([])).collect() == []
+    held = next(i for i in range(99) if zlib.crc32(str(i).encode()) % 5 == 1)
+    row = class_model.score_texts(documents([(held, "never seen")])).first()
+    assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (3, 0, 0) and math.isfinite(row["score"])
+
+
 def test_factorization_machine_learns_a_pair_that_no_single_term_gives_away():
     pick = random.Random(5)
     texts, toxic = [], []
