@@ -3,12 +3,18 @@
 The automaton holds every run of words of all licence templates.  A document
 is streamed through it word by word; at each word it knows the longest run
 ending there that occurs in some template, the document's matching statistics.
-Long matches are chained in template order into spans, and the share of a
-template that its best chain covers is its score.
+Long matches are chained in template order into spans.
+
+Templates are of two kinds.  A notice is the sentence by which a work states its
+licence; it counts once a chain covers most of it.  The whole licence texts in
+the folder ``licenses`` count wherever a passage of some length stands.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from importlib import resources
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +50,18 @@ NOTICES = {
 LEAST_MATCH = 3
 LEAST_COVER = 0.8
 
+# The same for passages of whole licence texts: words of a match, words that a passage needs in all,
+# and words by which matches of one passage may lie apart.
+PASSAGE_MATCH = 8
+LEAST_PASSAGE = 30
+WIDEST_GAP = 40
+
+
+def license_texts() -> dict[str, str]:
+    """Whole public licence texts by label."""
+    files = resources.files("chainbook.llm").joinpath("licenses").iterdir()
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in sorted(files, key=lambda f: f.name)}
+
 
 class SuffixAutomaton:
     """Every run of words of a set of templates, with where it ends in each of them.
@@ -51,10 +69,10 @@ class SuffixAutomaton:
     ``steps[s]`` maps a word to the next state, ``link[s]`` is the state of the
     longest suffix that occurs in other places too, ``length[s]`` the longest
     run of the state.  ``ends[s]`` lists (template, end) pairs, ends counted in
-    words, of the places where the state's runs end.
+    words, of the places where the state's runs end, for runs of at least ``least`` words.
     """
 
-    def __init__(self, templates: list[list[bytes]]):
+    def __init__(self, templates: list[list[bytes]], least: int = 1):
         self.steps: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
         self.ends: list[set[tuple[int, int]]] = [set()]
@@ -64,7 +82,8 @@ class SuffixAutomaton:
                 state = self._extend(state, word)
                 self.ends[state].add((number, at))
         for state in sorted(range(1, len(self.link)), key=self.length.__getitem__, reverse=True):
-            self.ends[self.link[state]] |= self.ends[state]
+            if self.length[self.link[state]] >= least:
+                self.ends[self.link[state]] |= self.ends[state]
 
     def _new(self, length: int, steps: dict, link: int) -> int:
         self.steps.append(steps)
@@ -112,10 +131,55 @@ class SuffixAutomaton:
             yield at, length, state
 
 
+def longest(matches: Iterable[tuple[int, int, int]], least: int) -> Iterator[tuple[int, int, int]]:
+    """Matches of at least ``least`` words that the next word does not prolong."""
+    last = (0, 0, 0)
+    for match in matches:
+        if last[1] >= least and (match[0] != last[0] + 1 or match[1] <= last[1]):
+            yield last
+        last = match
+    if last[1] >= least:
+        yield last
+
+
+class PassageFinder:
+    """Passages of whole licence texts, each given to the text that explains most of it."""
+
+    def __init__(self, texts: dict[str, str]):
+        self.labels = list(texts)
+        self.automaton = SuffixAutomaton([words(t.encode()) for t in texts.values()], PASSAGE_MATCH)
+
+    def find(self, text: list[bytes]) -> list[tuple[int, int, str, float]]:
+        """``(first, end, label, cover)`` of the passages in a text's words; no two overlap."""
+        chains: dict[int, list[tuple[int, int, int, int]]] = {}
+        finished: list[tuple[int, int, int, int]] = []
+        for end, length, state in longest(self.automaton.matches(text), PASSAGE_MATCH):
+            for template, at in self.automaton.ends[state]:
+                covered, first = length, end - length
+                # Chains that this match may prolong, in the text and in the template.
+                open_chains = [c for c in chains.get(template, ()) if end - length - c[0] <= WIDEST_GAP]
+                for last_end, last_at, before, start in open_chains:
+                    fresh = min(length, end - last_end, at - last_at)
+                    if fresh > 0 and at - length - last_at <= WIDEST_GAP and before + fresh > covered:
+                        covered, first = before + fresh, start
+                chains[template] = [*open_chains, (end, at, covered, first)]
+                if covered >= LEAST_PASSAGE:
+                    finished.append((-covered, first, end, template))
+        # The longest first; whatever overlaps it is a part of it or a likeness in another text.
+        found: list[tuple[int, int, str, float]] = []
+        for covered, first, end, template in sorted(finished):
+            if all(end <= a or b <= first for a, b, _, _ in found):
+                found.append((first, end, self.labels[template], min(1.0, -covered / (end - first))))
+        return sorted(found)
+
+
 class LicenseScanner:
-    """Finds phrases and scores notices in one pass over a document's words."""
+    """Finds phrases, notices and passages of whole licence texts in a document's words."""
 
-    def __init__(self, phrases: dict[str, str], notices: dict[str, str], least_match: int, least_cover: float):
+    def __init__(
+        self, phrases: dict[str, str], notices: dict[str, str], texts: dict[str, str], least_match: int, least_cover: float
+    ):
+        self.passages = PassageFinder(texts)
         self.phrases = [(words(p.encode()), label) for p, label in phrases.items()]
         self.notices = [(words(n.encode()), label) for label, n in notices.items()]
         self.least_match, self.least_cover = least_match, least_cover
@@ -130,18 +194,17 @@ class LicenseScanner:
 
     def places(self, text: list[bytes]) -> tuple[list[tuple[int, str]], list[tuple[int, int, int]]]:
         """Where phrases start, with their labels, and the maximal matches ``(end, length, state)``."""
-        found, runs, previous = [], [], None
-        for at, length, state in self.automaton.matches(text):
-            for number in self.ending[state]:
-                phrase, label = self.phrases[number]
-                if len(phrase) <= length:
-                    found.append((at - len(phrase), label))
-            if previous and (at != previous[0] + 1 or length <= previous[1]):
-                runs.append(previous)
-            previous = (at, length, state)
-        if previous:
-            runs.append(previous)
-        return found, [run for run in runs if run[1] >= self.least_match]
+        found = []
+
+        def noted():
+            for at, length, state in self.automaton.matches(text):
+                for number in self.ending[state]:
+                    phrase, label = self.phrases[number]
+                    if len(phrase) <= length:
+                        found.append((at - len(phrase), label))
+                yield at, length, state
+
+        return found, list(longest(noted(), self.least_match))
 
     def covers(self, runs: list[tuple[int, int, int]]) -> dict[str, tuple[float, int, int]]:
         """For each notice the best chain's share of its words, and the span it covers."""
@@ -169,7 +232,9 @@ class LicenseScanner:
     def scan(self, text: bytes) -> dict:
         found_words = words(text)
         found, runs = self.places(found_words)
-        covers = self.covers(runs)
+        spans = [(a, b, x, share) for x, (share, a, b) in self.covers(runs).items()]
+        score = max((share for *_, share in spans), default=0.0)
+        spans = [s for s in spans if s[3] >= self.least_cover] + self.passages.find(found_words)
         labels = {label for _, label in found}
         return {
             "n_words": len(found_words),
@@ -177,13 +242,9 @@ class LicenseScanner:
             "first_word": min((at for at, _ in found), default=None),
             "last_word": max((at for at, _ in found), default=None),
             "base_labels": ",".join(sorted(labels)),
-            "labels": ",".join(sorted(labels | {x for x, c in covers.items() if c[0] >= self.least_cover})),
-            "score": max((c[0] for c in covers.values()), default=0.0),
-            "spans": [
-                {"label": x, "first": a, "last": b - 1, "cover": share}
-                for x, (share, a, b) in sorted(covers.items())
-                if share >= self.least_cover
-            ],
+            "labels": ",".join(sorted(labels | {label for _, _, label, _ in spans})),
+            "score": max([score, *(share for *_, share in spans)]),
+            "spans": [{"label": x, "first": a, "last": b - 1, "cover": share} for a, b, x, share in sorted(spans)],
         }
 
 
@@ -199,17 +260,21 @@ def scan_licenses(
     text: str = "text",
     phrases: dict[str, str] = PHRASES,
     notices: dict[str, str] = NOTICES,
+    license_files: dict[str, str] | None = None,
     least_match: int = LEAST_MATCH,
     least_cover: float = LEAST_COVER,
 ) -> DataFrame:
-    """Licence phrases and notices in every row's whole text.
+    """Licence phrases, notices and passages of licence texts in every row's whole text.
 
     ``n_base`` counts the places of ``phrases``; ``first_word`` and ``last_word``
     are their smallest and largest start, null where there is none.  ``score`` is
-    the best share of a notice that the text covers and ``spans`` holds the
-    notices covered by at least ``least_cover``.  A null text has no words.
+    the best share of a notice that the text covers, or of a passage that a licence
+    text covers.  ``spans`` holds the notices covered by at least ``least_cover`` and
+    every passage of ``license_files``, the library's own if none are given.  A null
+    text has no words.
     """
-    scanner = LicenseScanner(phrases, notices, least_match, least_cover)
+    texts = license_texts() if license_files is None else license_files
+    scanner = LicenseScanner(phrases, notices, texts, least_match, least_cover)
 
     @F.pandas_udf(FOUND)
     def scanned(texts: pd.Series) -> pd.DataFrame:

@@ -99,6 +99,42 @@ def test_licence_notice_with_a_changed_word_is_still_covered(documents):
     assert "mit-text" in row["labels"] and 0.9 < row["score"] < 1
 
 
+def test_a_third_of_a_licence_text_is_told_from_all_others(documents):
+    texts = license_scan.license_texts()
+    thirds = {}
+    for label, text in texts.items():
+        body = text.split()
+        thirds[label] = body[len(body) // 3 : 2 * len(body) // 3]
+    rows = license_scan.scan_licenses(documents([f"{prose(1, 90)} {' '.join(t)} {prose(2, 90)}" for t in thirds.values()])).collect()
+    for row in rows:
+        label = list(thirds)[row["doc_id"]]
+        passages = [s for s in row["spans"] if s["last"] - s["first"] >= license_scan.LEAST_PASSAGE]
+        assert {s["label"] for s in passages} == {label}
+        length = len(license_scan.words(" ".join(thirds[label]).encode()))
+        assert passages[0]["first"] == 90 and passages[-1]["last"] == 89 + length
+
+
+def test_every_passage_is_reported_with_its_place(documents):
+    body = license_scan.license_texts()["gpl-3.0"].split()
+    changed = body[1000:1100] + ["other", "words"] + body[1102:1200]
+    row = license_scan.scan_licenses(documents([" ".join([*changed, *prose(3, 300).split(), *body[3000:3060]])])).first()
+    assert [s["label"] for s in row["spans"]] == ["gpl-3.0"] * 2 and row["spans"][0]["cover"] < 1 == row["spans"][1]["cover"]
+    assert license_scan.scan_licenses(documents([" ".join(body[1000:1020])])).first()["spans"] == []
+
+
+def test_matches_are_the_longest_that_a_template_holds():
+    pick = random.Random(7)
+    templates = [[pick.choice([b"a", b"b", b"c"]) for _ in range(30)] for _ in range(3)]
+    text = [pick.choice([b"a", b"b", b"c", b"d"]) for _ in range(200)]
+    places = lambda run: {(n, i + len(run)) for n, t in enumerate(templates) for i in range(30) if t[i : i + len(run)] == run}
+    automaton = license_scan.SuffixAutomaton(templates)
+    found = {at: (length, automaton.ends[state]) for at, length, state in automaton.matches(text)}
+    for end in range(1, len(text) + 1):
+        length = max(k for k in range(end + 1) if not k or places(text[end - k : end]))
+        assert found.get(end, (0, None))[0] == length
+        assert not length or found[end][1] == places(text[end - length : end])
+
+
 def test_class_model_base_scores_and_held_out_gain(documents):
     # Two made-up languages: a text keeps to one of them, which classes can learn.
     pick = random.Random(3)
