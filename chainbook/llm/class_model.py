@@ -15,7 +15,7 @@ classes with it.  Only words seen less often share one class for rare words.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,16 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainbook.llm.text import fold, text_bytes
-from chainbook.operators.ranking import checkpoint_reliably
+from chainbook.sources.files import stored
 
 FOLDS, HELD_OUT = 5, 1
 END = b""  # closes every text; no word is empty
 # One in so many tokens is the least share of exchanged words, and of words with classes at hand.
 EXCHANGED = 30_000
-AT_HAND = 500_000
+AT_HAND = 3_000_000
 LEAST_COUNT = 3
 PASSES = 6
 COUNTED_AT_ONCE = 200_000
+TAIL = 0xFFFF  # stands in a text's classes for a word that is not at hand
 
 
 def class_count(distinct: int) -> int:
@@ -166,23 +167,41 @@ def _exchanged_classes(learning: DataFrame, words: int, exchanged: int, size: in
     return best[1], best[2]
 
 
-def _surroundings(classes: np.ndarray, size: int, exchanged: int):
-    """Words that were not exchanged, by number or else spelled out, with the classes before and after them."""
+def _surroundings_at_hand(classes: np.ndarray, size: int, exchanged: int):
+    """Numbered words that were not exchanged, each packed with the classes before and after it, and their counts."""
 
     def gathered(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             numbers, chain = _class_chain(list(part["ids"]), classes)
-            around = np.zeros(len(chain), np.int64)
-            around[1:-1] = chain[:-2] * size + chain[2:]
-            tail = around[numbers < 0]
-            yield pd.DataFrame({"id": -1, "word": [w for words in part["tail"] for w in words], "around": tail, "n": 1})
             at = np.flatnonzero(numbers >= exchanged)
-            both, n = np.unique(numbers[at].astype(np.int64) * size**2 + around[at], return_counts=True)
-            yield pd.DataFrame({"id": both // size**2, "word": END, "around": both % size**2, "n": n})
+            packed = (numbers[at].astype(np.int64) * size + chain[at - 1]) * size + chain[at + 1]
+            packed, n = np.unique(packed, return_counts=True)
+            yield pd.DataFrame({"packed": packed, "n": n})
 
     return gathered
 
 
+def _surroundings_of_tail(classes: np.ndarray, size: int):
+    """Words that are not at hand, spelled out, with the classes before and after them."""
+
+    def gathered(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            numbers, chain = _class_chain(list(part["ids"]), classes)
+            at = np.flatnonzero(numbers < 0)
+            yield pd.DataFrame({"word": [w for words in part["tail"] for w in words], "around": chain[at - 1] * size + chain[at + 1]})
+
+    return gathered
+
+
+def _assigned(surroundings: DataFrame, word: str, pairs: np.ndarray) -> DataFrame:
+    """``word``, its count ``n`` and its ``class``, from counts ``n`` of the classes ``around`` it."""
+    return (
+        surroundings.groupBy(word)
+        .agg(F.sum("n").alias("n"), F.collect_list(F.shiftleft("around", 32) + F.col("n")).alias("surroundings"))
+        .select(word, "n", _best_class(pairs)("surroundings").alias("class"))
+    )
+
+
 def _best_class(pairs: np.ndarray):
     """Pandas UDF from a word's surroundings, packed with their counts, to the class that fits them best."""
     size = len(pairs)
@@ -206,14 +225,38 @@ def _best_class(pairs: np.ndarray):
     return best
 
 
-def _final_pairs(classes: np.ndarray, size: int):
+def _known_part(classes: np.ndarray, n_of: np.ndarray, spare: np.ndarray):
+    """Pandas UDF from a text's numbers to its classes, 16 bits each, and sums over the words at hand."""
+
+    @F.pandas_udf("struct<chain: binary, known: long, rare: long, alone: double, within: double>")
+    def part(texts: pd.Series) -> pd.DataFrame:
+        out = []
+        for ids in texts:
+            own, known = classes[ids], ids[ids >= 0]
+            own[ids < 0] = TAIL
+            n, rare = n_of[known], own == 1
+            within = np.log10(n + spare[own[ids >= 0]]).sum()
+            out.append((own.astype("<u2").tobytes(), len(known), rare.sum(), np.log10(n + 0.5).sum(), within))
+        return pd.DataFrame(out, columns=["chain", "known", "rare", "alone", "within"])
+
+    return part
+
+
+def _whole_chain(chains: Iterable[bytes], tail_classes: Iterable[np.ndarray]) -> np.ndarray:
+    """Classes of all texts in a row between text ends, those of the tail put in."""
+    end = b"\0\0"
+    chain = np.frombuffer(end + b"".join(c + end for c in chains), "<u2").astype(np.int64)
+    chain[chain == TAIL] = np.concatenate([np.zeros(0, np.int64), *tail_classes])
+    return chain
+
+
+def _final_pairs(size: int):
     """Counts of pairs of classes once every word has its own."""
 
     def counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = np.zeros(size * size, np.int64)
         for part in parts:
-            numbers, chain = _class_chain(list(part["ids"]), classes)
-            chain[numbers < 0] = np.concatenate([np.asarray(x, np.int64) for x in part["tail_class"]])
+            chain = _whole_chain(part["chain"], part["tail_class"])
             pairs += np.bincount(chain[:-1] * size + chain[1:], minlength=len(pairs))
         slots = np.flatnonzero(pairs)
         yield pd.DataFrame({"slot": slots, "n": pairs[slots]})
@@ -232,7 +275,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """
     held_out = fold(F.col(key), FOLDS) == HELD_OUT
     texts = docs.select(F.col(key).alias("key"), held_out.alias("held_out"), text_bytes(text).alias("text"))
-    counts = checkpoint_reliably(
+    counts = stored(
         texts.where(~F.col("held_out"))
         .select("text")
         .mapInPandas(_count_words, "word binary, n long")
@@ -242,16 +285,16 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     # At most AT_HAND words have so large a share.
     frequent = (
-        counts.where((F.col("n") * AT_HAND >= total) & (F.col("word") != END)).orderBy(F.desc("n"), "word").collect()
+        counts.where((F.col("n") * AT_HAND >= total) & (F.col("word") != END)).orderBy(F.desc("n"), "word").toPandas()
     )
     ends = (counts.where(F.col("word") == END).first() or {"n": 0})["n"]
-    vocabulary = [END] + [bytes(row["word"]) for row in frequent]
-    n_of = np.array([ends] + [row["n"] for row in frequent], np.int64)
+    vocabulary = [END, *map(bytes, frequent["word"])]
+    n_of = np.concatenate([[ends], frequent["n"].to_numpy(np.int64)])
     exchanged = int((n_of[1:] * EXCHANGED >= total).sum()) + 1
     size = class_count(distinct)
 
-    # Numbering rows before the checkpoint fixes the numbers.
-    spelled = checkpoint_reliably(
+    # Storing the rows fixes their numbers.
+    spelled = stored(
         texts.select("key", "held_out", _spelled(vocabulary)("text").alias("s")).select(
             "key", "held_out", "s.*", F.monotonically_increasing_id().alias("row")
         )
@@ -259,43 +302,57 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     learning = spelled.where(~F.col("held_out"))
     classes, pairs = _exchanged_classes(learning.select("ids"), len(vocabulary), exchanged, size)
 
-    # No word here has a large share of the tokens, so none makes a large group.
-    lexicon = checkpoint_reliably(
-        learning.select("ids", "tail")
-        .mapInPandas(_surroundings(classes, size, exchanged), "id int, word binary, around long, n long")
-        .repartition("id", "word")
-        .groupBy("id", "word", "around")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("id", "word")
-        .agg(F.sum("n").alias("n"), F.collect_list(F.shiftleft("around", 32) + F.col("n")).alias("surroundings"))
-        .select("id", "word", "n", _best_class(pairs)("surroundings").alias("class"))
-    )
-    at_hand = lexicon.where("id >= 0").select("id", "class").toPandas()
+    # No word from here on has a large share of the tokens, so none makes a large group.
+    around = F.col("packed") % size**2
+    at_hand = _assigned(
+        learning.select("ids")
+        .mapInPandas(_surroundings_at_hand(classes, size, exchanged), "packed long, n long")
+        .select(F.floor(F.col("packed") / size**2).cast("int").alias("id"), around.alias("around"), "n")
+        .repartition("id")
+        .groupBy("id", "around")
+        .agg(F.sum("n").alias("n")),
+        "id",
+        pairs,
+    ).select("id", "class").toPandas()
     classes[at_hand["id"].to_numpy(np.int64)] = at_hand["class"].to_numpy(np.int64)
-    rare_words = lexicon.where("class = 1").count()
+    lexicon = stored(
+        _assigned(
+            learning.select("ids", "tail")
+            .mapInPandas(_surroundings_of_tail(classes, size), "word binary, around long")
+            .repartition("word")
+            .groupBy("word", "around")
+            .agg(F.count(F.lit(1)).alias("n")),
+            "word",
+            pairs,
+        )
+    )
+    rare_words = lexicon.where("class = 1").count() + int((classes[1:-1] == 1).sum())
+    # Half a count is left for each rare word and for unknown ones.
+    spare = np.zeros(size)
+    spare[1] = 0.5
 
     tail = (
         spelled.select("row", F.posexplode("tail").alias("at", "word"))
-        .join(lexicon.where("id < 0").select("word", "n", "class"), "word", "left")
+        .join(lexicon, "word", "left")
         .fillna({"n": 0, "class": 1})
         .groupBy("row")
         .agg(F.array_sort(F.collect_list(F.struct("at", "class", "n"))).alias("t"))
     )
-    whole = checkpoint_reliably(
-        spelled.drop("tail")
+    whole = stored(
+        spelled.select("row", "key", "held_out", _known_part(classes, np.maximum(n_of, 1), spare)("ids").alias("s"))
         .join(tail, "row", "left")
         .select(
             "key",
             "held_out",
-            "ids",
+            "s.*",
             F.coalesce("t.class", F.array().cast("array<int>")).alias("tail_class"),
             F.coalesce("t.n", F.array().cast("array<bigint>")).alias("tail_n"),
         )
     )
     found = (
         whole.where(~F.col("held_out"))
-        .select("ids", "tail_class")
-        .mapInPandas(_final_pairs(classes, size), "slot long, n long")
+        .select("chain", "tail_class")
+        .mapInPandas(_final_pairs(size), "slot long, n long")
         .groupBy("slot")
         .agg(F.sum("n").alias("n"))
         .toPandas()
@@ -305,31 +362,27 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     pairs = pairs.reshape(size, size)
 
     following = np.log10((pairs + 0.5) / (pairs.sum(axis=1, keepdims=True) + 0.5 * size))
-    # A word's share of its class; half a count is left for each rare word and for unknown ones.
-    spare = np.zeros(size)
-    spare[1] = 0.5
     room = np.log10(np.maximum(pairs.sum(axis=0), 1) + spare * (rare_words + 1))
     base_room = float(np.log10(total + 0.5 * (distinct + 1)))
+    end_alone = float(np.log10(ends + 0.5))
+    end_within = float(np.log10(max(ends, 1)))
 
-    @F.pandas_udf("struct<n_tokens: long, n_known: long, n_rare: long, base: double, classed: double>")
-    def scored(texts: pd.Series, tail_classes: pd.Series, tail_counts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("struct<n_tokens: long, known: long, rare: long, alone: double, classed: double>")
+    def scored(chains: pd.Series, tail_classes: pd.Series, tail_counts: pd.Series) -> pd.DataFrame:
         out = []
-        for ids, tail_class, tail_n in zip(texts, tail_classes, tail_counts):
-            numbers, chain = _class_chain([ids], classes)
-            n = n_of[numbers]
-            chain[numbers < 0], n[numbers < 0] = tail_class, tail_n
-            n, own = n[1:], chain[1:]
-            classed = following[chain[:-1], own] + np.log10(np.maximum(n + spare[own], 0.5)) - room[own]
-            out.append((len(n), (n > 0).sum(), (own == 1).sum(), np.log10(n + 0.5).sum() - len(n) * base_room, classed.sum()))
-        return pd.DataFrame(out, columns=["n_tokens", "n_known", "n_rare", "base", "classed"])
-
-    return whole.select("key", "held_out", scored("ids", "tail_class", "tail_n").alias("s")).select(
+        for text, tail_class, n in zip(chains, tail_classes, tail_counts):
+            chain = _whole_chain([text], [tail_class])
+            classed = (following[chain[:-1], chain[1:]] - room[chain[1:]]).sum() + np.log10(n + spare[tail_class]).sum()
+            out.append((len(chain) - 1, (n > 0).sum(), (tail_class == 1).sum(), np.log10(n + 0.5).sum(), classed))
+        return pd.DataFrame(out, columns=["n_tokens", "known", "rare", "alone", "classed"])
+
+    return whole.withColumn("e", scored("chain", "tail_class", "tail_n")).select(
         F.col("key").alias(key),
         "held_out",
-        "s.n_tokens",
-        "s.n_known",
+        "e.n_tokens",
+        (F.col("known") + F.col("e.known") + int(ends > 0)).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
-        F.col("s.base").alias("base_score"),
-        F.col("s.classed").alias("score"),
-        "s.n_rare",
+        (F.col("alone") + F.col("e.alone") + end_alone - F.col("e.n_tokens") * base_room).alias("base_score"),
+        (F.col("within") + F.col("e.classed") + end_within).alias("score"),
+        (F.col("rare") + F.col("e.rare")).alias("n_rare"),
     )
