@@ -155,7 +155,7 @@ def learn(
     )
     # Rows arrive in any order; sums of the fit depend on it in the last digits.
     found = found.assign(_size=found["_buckets"].map(len)).sort_values(["_key", "_size"], ignore_index=True)
-    return fit(list(found["_buckets"]), found["_toxic"].to_numpy())
+    return fit([np.asarray(x, np.int64) for x in found["_buckets"]], found["_toxic"].to_numpy())
 
 
 def scorer(machine: FactorizationMachine):

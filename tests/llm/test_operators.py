@@ -222,6 +222,15 @@ def test_toxicity_on_odd_rows_and_without_labels(spark, documents):
     assert len(rows) == len(ODD) + 1 and all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_toxicity_is_learnt_from_labelled_rows(spark, documents):
+    # Made-up texts; "rude" marks the toxic ones.
+    texts = [*ODD, *(prose(i, 12) + " rude" * (i % 5 == 0) for i in range(400))]
+    bad = [int("rude" in (t or "")) for t in texts]
+    labels = spark.createDataFrame([(i, 1, t) for i, t in enumerate(bad)], "doc_id long, quality int, toxic int")
+    rows = toxicity.score_toxicity(documents(texts), labels).collect()
+    assert {r["doc_id"]: r["predicted"] for r in rows} == dict(enumerate(bad))
+
+
 def test_shards_are_gapless_and_growth_moves_rows_into_the_new_shard_only(spark, documents):
     docs = documents([(i % 900, t) for i, t in enumerate([*ODD, *(str(i) for i in range(3000))])])
     rows = sharding.shard_rows(docs.union(docs.limit(3)), 16).collect()
