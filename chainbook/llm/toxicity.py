@@ -142,9 +142,9 @@ def learn(
         .limit(rows)
     )
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")  # far smaller on the driver than lists
     def buckets(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda x: np.sort(term_buckets(x)).astype(np.int32))
+        return texts.map(lambda x: np.sort(term_buckets(x)).astype("<i4").tobytes())
 
     # The sample has at most ``rows`` keys.
     found = (
@@ -155,7 +155,7 @@ def learn(
     )
     # Rows arrive in any order; sums of the fit depend on it in the last digits.
     found = found.assign(_size=found["_buckets"].map(len)).sort_values(["_key", "_size"], ignore_index=True)
-    return fit([np.asarray(x, np.int64) for x in found["_buckets"]], found["_toxic"].to_numpy())
+    return fit([np.frombuffer(x, "<i4") for x in found["_buckets"]], found["_toxic"].to_numpy())
 
 
 def scorer(machine: FactorizationMachine):
