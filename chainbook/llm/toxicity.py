@@ -59,12 +59,12 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -40, 40))))
 
 
-def _shifts(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+def _shifts(texts: list[np.ndarray], toxic: np.ndarray, terms: int) -> np.ndarray:
     """By how many standard errors each bucket's texts differ from all given ones in their share of toxic texts."""
     sizes = [len(text) for text in texts]
     held = np.concatenate(texts)
-    seen = np.bincount(held, minlength=BUCKETS)
-    bad = np.bincount(held, np.repeat(toxic, sizes), BUCKETS)
+    seen = np.bincount(held, minlength=terms)
+    bad = np.bincount(held, np.repeat(toxic, sizes), terms)
     share = toxic.mean()
     return np.abs(bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
 
@@ -75,8 +75,13 @@ def telling_terms(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     The second kind is judged among the texts that hold the first: a group's name
     says nothing by itself, but much where an insult stands.
     """
-    alone = np.flatnonzero(_shifts(texts, toxic) >= LEAST_CONTRAST)
-    telling = np.zeros(BUCKETS, bool)
+    # A term of n texts shifts the share by less than n standard errors.
+    often = np.flatnonzero(np.bincount(np.concatenate(texts), minlength=BUCKETS) > LEAST_CONTRAST)
+    places = np.full(BUCKETS, -1, np.int32)
+    places[often] = np.arange(len(often))
+    texts = [at[at >= 0] for at in (places[text] for text in texts)]
+    alone = np.flatnonzero(_shifts(texts, toxic, len(often)) >= LEAST_CONTRAST)
+    telling = np.zeros(len(often), bool)
     telling[alone] = True
     # Texts by the buckets that they hold.
     mine = [text[telling[text]] for text in texts]
@@ -85,8 +90,8 @@ def telling_terms(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     row = row[np.argsort(bucket, kind="stable")]
     for holders in np.split(row, np.cumsum(np.bincount(np.searchsorted(alone, bucket), minlength=len(alone)))[:-1]):
         if 0 < toxic[holders].sum() < len(holders):
-            telling |= _shifts([texts[i] for i in holders], toxic[holders]) >= LEAST_CONTRAST
-    return np.flatnonzero(telling)
+            telling |= _shifts([texts[i] for i in holders], toxic[holders], len(often)) >= LEAST_CONTRAST
+    return often[telling]
 
 
 def fit(texts: list[np.ndarray], toxic: np.ndarray) -> FactorizationMachine:
