@@ -113,6 +113,14 @@ def test_core_of_a_hub_with_a_clique(spark):
     assert {r.id: r.core for r in cores.core_numbers(table).collect()} == plain_cores(links)
 
 
+def test_cores_are_not_copied_to_every_executor(spark):
+    links = spark.createDataFrame([(0, 1), (1, 0)], "src long, dst long")
+    values = spark.createDataFrame([(0, 1), (1, 1)], "id long, core long")
+    joined = cores.neighbours_by_core(links, values)
+    assert {tuple(r) for r in joined.collect()} == {(0, 1, 1), (1, 1, 1)}
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_twins_find_the_most_similar_address(spark, tables):
     near = defaultdict(set)
     for a, b, _ in duckdb_rows(EDGE_SQL, tables)[1]:
