@@ -10,10 +10,14 @@ exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainbook.operators.graph import both_ways, numbered, partner_pairs
+from chainbook.operators.graph import both_ways, by_exchange, numbered, partner_pairs
 from chainbook.sources.files import stored
 from chainbook.sources.tables import SourceTable
 
@@ -29,65 +33,88 @@ MARGIN = 0.2
 def signatures(links: DataFrame, least: int) -> DataFrame:
     """``id``, number of ``partners``, ``signature`` and a ``digest`` of the set of partners, for those with ``least`` or more.
 
-    All are sums and minima, so a hub's partners are reduced where they are read.
+    ``sketch`` has the last bits of each place: equal places stay equal, and
+    different ones become so once in 128 times.  All are sums and minima.  Links are first dealt in order of both ends: an
+    address then has its partners in one task and leaves it as one row, while a
+    hub's partners are shared out among several.
     """
-    hashes = [F.min(F.xxhash64("dst", F.lit(place))).alias(f"h{place}") for place in range(PLACES)]
+    # The upper half of each hash tells partners apart.
+    hashes = [F.min(F.shiftright(F.xxhash64("dst", F.lit(place)), 32).cast("int")).alias(f"h{place}") for place in range(PLACES)]
     checks = [F.bit_xor(F.xxhash64("dst", F.lit(-seed))).alias(f"x{seed}") for seed in (1, 2)]
-    grouped = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("partners"), *hashes, *checks)
+    dealt = links.repartitionByRange("src", "dst")
+    grouped = dealt.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("partners"), *hashes, *checks)
+    places = [F.col(f"h{place}") for place in range(PLACES)]
     return grouped.where(F.col("partners") >= least).select(
-        "id", "partners", F.array(*[f"h{place}" for place in range(PLACES)]).alias("signature"), F.struct("partners", "x1", "x2").alias("digest")
+        "id",
+        "partners",
+        F.array(*places).alias("signature"),
+        F.array(*[place.bitwiseAND(F.lit(127)).cast("byte") for place in places]).alias("sketch"),
+        F.struct("partners", "x1", "x2").alias("digest"),
     )
 
 
-def neighbours_in_order(sketches: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of addresses that follow each other closely in one of the orders.
+def _alike_followers(similarity: float):
+    """Pairs of rows that follow each other closely and whose sketches agree often enough, from rows in order."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, partners, sketches = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, PLACES), np.int8)
+        for batch in batches:
+            # The last rows of the batch before have followers in this one.
+            held = len(ids)
+            ids = np.concatenate([ids, batch.column("id").to_numpy()])
+            partners = np.concatenate([partners, batch.column("partners").to_numpy()])
+            sketches = np.concatenate([sketches, batch.column("sketch").flatten().to_numpy().reshape(-1, PLACES)])
+            for distance in range(1, FOLLOWERS + 1):
+                after = np.arange(max(held, distance), len(ids))
+                before = after - distance
+                near = np.minimum(partners[before], partners[after]) >= similarity * np.maximum(partners[before], partners[after])
+                # Where one order ends and the next begins, an address may follow itself.
+                near &= ids[before] != ids[after]
+                before, after = before[near], after[near]
+                alike = (sketches[before] == sketches[after]).sum(axis=1) >= (similarity - MARGIN) * PLACES
+                before, after = before[alike], after[alike]
+                yield pa.RecordBatch.from_pydict({
+                    "a": np.minimum(ids[before], ids[after]),
+                    "b": np.maximum(ids[before], ids[after]),
+                    "partners": partners[before] + partners[after],
+                })
+            ids, partners, sketches = ids[-FOLLOWERS:], partners[-FOLLOWERS:], sketches[-FOLLOWERS:]
+
+    return compared
+
+
+def neighbours_in_order(signed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of addresses that follow each other closely in one of the orders and look similar, and their ``partners``.
 
     Each order is cut into slices of even size, so that a great many similar
-    addresses don't meet in one task.
+    addresses don't meet in one task.  Every row brings its sketch along, so that
+    pairs are judged where they meet and only similar ones go on.
     """
-    slices = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     start = PLACES // ORDERS
-    keys = F.array(*[
-        F.struct(F.lit(order).alias("order"), F.array(*[F.col("signature")[(order * start + k) % PLACES] for k in range(DEPTH)]).alias("key"))
-        for order in range(ORDERS)
-    ])
-    sliced = stored(
-        sketches.select("id", F.explode(keys).alias("at"))
-        .repartitionByRange(slices, "at.order", "at.key", "id")
-        .select("id", "at", F.spark_partition_id().alias("slice"))
-    )
-    following = Window.partitionBy("slice", "at.order").orderBy("at.key", "id")
-    after = F.array(*[F.lead("id", k).over(following) for k in range(1, FOLLOWERS + 1)])
+    # The first places follow the last ones.
+    ring = F.concat("signature", F.slice("signature", 1, DEPTH))
     return (
-        sliced.select("id", after.alias("after"))
-        .select("id", F.explode("after").alias("other"))
-        .where(F.col("other").isNotNull())
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        signed.select("id", "partners", "sketch", ring.alias("ring"), F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order"))
+        .select("id", "partners", "sketch", "order", F.slice("ring", F.col("order") * start + 1, DEPTH).alias("key"))
+        .repartitionByRange(slices, "order", "key", "id")
+        .sortWithinPartitions("order", "key", "id")
+        .select("id", "partners", "sketch")
+        .mapInArrow(_alike_followers(similarity), "a long, b long, partners long")
         .distinct()
     )
 
 
 def most_similar(links: DataFrame, least: int, similarity: float) -> DataFrame:
     """``(id, twin, similarity)`` of nodes of ``links(src, dst)``, which holds every link both ways."""
-    sketches = stored(signatures(links, least))
+    signed = stored(signatures(links, least))
     # Those with the very same partners are twins of each other; one of them stands for all in what follows.
-    same = stored(sketches.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")))
-    equal = sketches.join(same, "digest").where("first < last").select(
+    same = stored(signed.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")))
+    equal = signed.join(by_exchange(same), "digest").where("first < last").select(
         "id", F.when(F.col("id") == F.col("first"), F.col("last")).otherwise(F.col("first")).alias("twin"), F.lit(1.0).alias("similarity")
     )
-    distinct = stored(sketches.join(same.select(F.col("first").alias("id")), "id", "left_semi").drop("digest"))
-    side = lambda name: distinct.select(F.col("id").alias(name), F.col("partners").alias(f"{name}_partners"), F.col("signature").alias(f"{name}_signature"))
-    agreeing = F.aggregate(
-        F.zip_with("a_signature", "b_signature", lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, x: total + x
-    )
-    near = F.least("a_partners", "b_partners") >= similarity * F.greatest("a_partners", "b_partners")
-    pairs = stored(
-        neighbours_in_order(distinct)
-        .join(side("a"), "a")
-        .join(side("b"), "b")
-        .where(near & (agreeing >= (similarity - MARGIN) * PLACES))
-        .select("a", "b", (F.col("a_partners") + F.col("b_partners")).alias("partners"))
-    )
+    distinct = stored(signed.join(by_exchange(same.select(F.col("first").alias("id"))), "id", "left_semi").drop("digest"))
+    pairs = stored(neighbours_in_order(distinct, similarity))
     shared = (
         pairs.join(links.select(F.col("src").alias("a"), F.col("dst").alias("partner")), "a")
         .join(links.select(F.col("src").alias("b"), F.col("dst").alias("partner")), ["b", "partner"])
@@ -112,7 +139,7 @@ def counterparty_twins(transactions: SourceTable, min_counterparties: int = 3, m
     nodes, links = numbered(partner_pairs(transactions))
     twins = stored(most_similar(stored(both_ways(links)), min_counterparties, min_similarity))
     return (
-        twins.join(nodes, "id")
-        .join(nodes.select(F.col("id").alias("twin"), F.col("address").alias("twin_address")), "twin")
+        twins.join(by_exchange(nodes), "id")
+        .join(by_exchange(nodes.select(F.col("id").alias("twin"), F.col("address").alias("twin_address"))), "twin")
         .select("address", F.col("twin_address").alias("twin"), "similarity")
     )

@@ -161,6 +161,22 @@ def test_twins_of_planted_owners(spark):
     check_twins(near, {r.id: r for r in twins.most_similar(links, 3, 0.5).collect()})
 
 
+def test_only_alike_addresses_are_paired(spark):
+    partners = {owner: range(owner * 100, owner * 100 + 10) for owner in range(1, 60)}
+    partners[60] = [*partners[1][:9], 7]
+    links = spark.createDataFrame([(a, b) for a in partners for b in partners[a]], "src long, dst long")
+    pairs = twins.neighbours_in_order(twins.signatures(links, 3), 0.5)
+    assert [tuple(r) for r in pairs.collect()] == [(1, 60, 20)]
+
+
+def test_signatures_leave_a_task_as_one_row(spark):
+    links = spark.range(0, 20_000, 1, 8).selectExpr("id % 1000 src", "id dst")
+    signed = twins.signatures(links, 3)
+    assert signed.count() == 1000
+    plan = signed._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(src" in plan
+
+
 def plain_modularity(links: set, group: dict) -> float:
     size, inside = defaultdict(int), 0
     for a, b in links:
