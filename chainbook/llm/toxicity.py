@@ -94,6 +94,14 @@ def telling_terms(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return often[telling]
 
 
+def _sums_of_runs(at: np.ndarray, sizes: np.ndarray):
+    """Function that picks values at the places ``at`` and adds them up in runs of the given ``sizes``, none of them 0."""
+    starts, picked = np.cumsum(sizes) - sizes, np.empty(len(at))
+    if not len(at):
+        return lambda values: np.zeros(0)
+    return lambda values: np.add.reduceat(np.take(values, at, out=picked, mode="clip"), starts)
+
+
 def fit(texts: list[np.ndarray], toxic: np.ndarray) -> FactorizationMachine:
     """Fit by logistic loss with Adam over all rows at once.
 
@@ -108,27 +116,31 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray) -> FactorizationMachine:
         return FactorizationMachine(places, bias, np.zeros(1), np.zeros((1, FACTORS)))
     chosen = telling_terms(texts, toxic)
     places[chosen] = np.arange(len(chosen))
+    # Texts without such a term have nothing to add up; their score is the bias.
     chosen_of = [at[at >= 0] for at in (places[text] for text in texts)]
-    row = np.repeat(np.arange(len(texts)), [len(at) for at in chosen_of])
-    column = np.concatenate(chosen_of)
+    held = np.array([len(at) for at in chosen_of])
+    some, column = np.flatnonzero(held), np.concatenate(chosen_of).astype(np.intp)
+    row = np.repeat(np.arange(len(some)), held[some])[np.argsort(column, kind="stable")]
+    by_text, by_term = _sums_of_runs(column, held[some]), _sums_of_runs(row, np.bincount(column))
 
     random = np.random.default_rng(0)
     n, m = len(texts), len(chosen)
-    # One array holds the weight and the factors of every term.
-    theta = np.concatenate([np.zeros((m, 1)), random.normal(0, 0.05, (m, FACTORS))], axis=1)
+    # One array holds the weight and the factors of every term, a line each.
+    theta = np.concatenate([np.zeros((m, 1)), random.normal(0, 0.05, (m, FACTORS))], axis=1).T.copy()
     first, second = np.zeros_like(theta), np.zeros_like(theta)
-    add = lambda at, values, size: np.stack([np.bincount(at, values[:, f], size) for f in range(values.shape[1])], axis=1)
     for step in range(1, STEPS + 1):
-        picked = theta[column]
-        sums = add(row, picked, n)
-        squares = np.bincount(row, (picked[:, 1:] ** 2).sum(axis=1), n)
-        raw = bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - squares)
+        sums = np.stack([by_text(line) for line in theta])
+        raw = np.full(n, bias)
+        raw[some] += sums[0] + 0.5 * ((sums[1:] ** 2).sum(axis=0) - by_text((theta[1:] ** 2).sum(axis=0)))
         error = (1 / (1 + np.exp(-np.clip(raw, -40, 40))) - toxic) / n
-        slope = np.concatenate([np.ones((len(row), 1)), sums[row, 1:] - picked[:, 1:]], axis=1) * error[row, None]
-        gradient = add(column, slope, m) + DECAY * theta / n**0.5
+        # A factor's slope in a text is the sum of the other terms' factors.
+        alone = by_term(error[some])
+        slopes = [by_term(error[some] * line) - alone * own for line, own in zip(sums[1:], theta[1:])]
+        gradient = np.stack([alone, *slopes]) + DECAY * theta / n**0.5
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         theta -= RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         bias -= RATE * float(error.sum()) * 10
+    theta = theta.T.copy()
     return FactorizationMachine(places, bias, theta[:, 0], theta[:, 1:])
 
 

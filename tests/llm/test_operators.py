@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -216,6 +217,19 @@ def test_rare_insult_counts_only_beside_a_common_group_name():
         assert math.isclose(machine.score(text), 1 / (1 + math.exp(-raw)), rel_tol=1e-9)
 
 
+def test_toxicity_fit_needs_little_memory_for_each_term_of_a_text(monkeypatch):
+    monkeypatch.setattr(toxicity, "STEPS", 3)
+    draw = np.random.default_rng(1)
+    toxic = np.arange(2000) % 2
+    texts = [np.flatnonzero(draw.random(600) < np.where(np.arange(600) % 2 == label, 0.7, 0.3)) for label in toxic]
+    tracemalloc.start()
+    machine = toxicity.fit(texts, toxic)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (machine.places >= 0).sum() == 600
+    assert peak < 100 * sum(map(len, texts))
+
+
 def test_toxicity_on_odd_rows_and_without_labels(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     rows = toxicity.score_toxicity(documents([*ODD, (None, "x")]), labels).collect()
