@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,7 @@ AT_HAND = 3_000_000
 LEAST_COUNT = 3
 PASSES = 6
 COUNTED_AT_ONCE = 200_000
+BLOCK_BITS = 12  # counts travel in blocks of so many slots, as a power of two
 TAIL = 0xFFFF  # stands in a text's classes for a word that is not at hand
 
 
@@ -68,7 +70,7 @@ def _spelled(vocabulary: list[bytes]):
         ids, tails = [], []
         for text in texts:
             words = text.lower().split()
-            numbers = np.fromiter((known.get(w, -1) for w in words), np.int32, len(words))
+            numbers = np.fromiter(map(known.get, words, repeat(-1)), np.int32, len(words))
             ids.append(numbers)
             tails.append([words[i] for i in np.flatnonzero(numbers < 0)])
         return pd.DataFrame({"ids": ids, "tail": tails})
@@ -84,7 +86,10 @@ def _class_chain(ids: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray
 
 
 def _neighbours(classes: np.ndarray, size: int, exchanged: int):
-    """Counts of the ``size`` classes around each exchanged word, and of pairs of classes behind the last word."""
+    """Counts of the ``size`` classes around each exchanged word, and of pairs of classes behind the last word.
+
+    Each row holds those of one block of slots: every count that is not zero, with its place in the block.
+    """
 
     def counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         beside = np.zeros(exchanged * 2 * size, np.int64)
@@ -98,11 +103,45 @@ def _neighbours(classes: np.ndarray, size: int, exchanged: int):
             beside += np.bincount(at + size + chain[inner + 1], minlength=len(beside))
         both = np.concatenate([beside, pairs])
         slots = np.flatnonzero(both)
-        yield pd.DataFrame({"slot": slots, "n": both[slots]})
+        packed = (both[slots] << BLOCK_BITS) + slots % (1 << BLOCK_BITS)
+        blocks, begins = np.unique(slots >> BLOCK_BITS, return_index=True)
+        ends = [*begins[1:], len(slots)]
+        yield pd.DataFrame({"block": blocks, "counts": [packed[a:b].tobytes() for a, b in zip(begins, ends)]})
 
     return counted
 
 
+def _add_blocks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sums of all counts of each block, one for every slot."""
+    sums: dict[int, np.ndarray] = {}
+    for part in parts:
+        for block, counts in zip(part["block"], part["counts"]):
+            packed = np.frombuffer(counts, np.int64)
+            total = sums.setdefault(block, np.zeros(1 << BLOCK_BITS, np.int64))
+            total[packed % (1 << BLOCK_BITS)] += packed >> BLOCK_BITS
+    if sums:
+        yield pd.DataFrame({"block": list(sums), "counts": [total.tobytes() for total in sums.values()]})
+
+
+def neighbour_counts(learning: DataFrame, classes: np.ndarray, size: int, exchanged: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class stands before and after each exchanged word, and each pair of classes side by side.
+
+    Spark adds the counts up in blocks, so that the driver gets little more than the arrays it returns.
+    """
+    found = (
+        learning.mapInPandas(_neighbours(classes, size, exchanged), "block long, counts binary")
+        .repartition("block")
+        .mapInPandas(_add_blocks, "block long, counts binary")
+        .toArrow()
+    )
+    length = exchanged * 2 * size + size**2
+    slots = np.zeros((-(-length >> BLOCK_BITS), 1 << BLOCK_BITS), np.int64)
+    for block, counts in zip(found["block"], found["counts"]):
+        slots[block.as_py()] = np.frombuffer(counts.as_buffer(), np.int64)
+    slots = slots.reshape(-1)[:length]
+    return slots[: exchanged * 2 * size].reshape(exchanged, 2, size), slots[exchanged * 2 * size :].reshape(size, size)
+
+
 def likelihood(pairs: np.ndarray) -> float:
     """The part of the corpus's log-likelihood that depends on the classes."""
     information = lambda x: float((x * np.log(np.maximum(x, 1))).sum())
@@ -147,18 +186,10 @@ def _exchanged_classes(learning: DataFrame, words: int, exchanged: int, size: in
     classes[1:exchanged] = 2 + np.arange(exchanged - 1) % (size - 2)
     random, share, best = np.random.default_rng(0), 0.5, None
     for turn in range(PASSES + 1):
-        found = (
-            learning.mapInPandas(_neighbours(classes, size, exchanged), "slot long, n long")
-            .groupBy("slot")
-            .agg(F.sum("n").alias("n"))
-            .toPandas()
-        )
-        slots = np.zeros(exchanged * 2 * size + size**2, np.int64)
-        slots[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-        pairs = slots[exchanged * 2 * size :].reshape(size, size)
+        beside, pairs = neighbour_counts(learning, classes, size, exchanged)
         value = likelihood(pairs)
         if best is None or value >= best[0]:
-            best = value, classes, pairs, slots[: exchanged * 2 * size].reshape(exchanged, 2, size)
+            best = value, classes, pairs, beside
         else:
             share /= 2
         if turn < PASSES:
@@ -285,11 +316,11 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     # At most AT_HAND words have so large a share.
     frequent = (
-        counts.where((F.col("n") * AT_HAND >= total) & (F.col("word") != END)).orderBy(F.desc("n"), "word").toPandas()
+        counts.where((F.col("n") * AT_HAND >= total) & (F.col("word") != END)).orderBy(F.desc("n"), "word").toArrow()
     )
     ends = (counts.where(F.col("word") == END).first() or {"n": 0})["n"]
-    vocabulary = [END, *map(bytes, frequent["word"])]
-    n_of = np.concatenate([[ends], frequent["n"].to_numpy(np.int64)])
+    vocabulary = [END, *frequent["word"].to_pylist()]
+    n_of = np.concatenate([[ends], frequent["n"].to_numpy()])
     exchanged = int((n_of[1:] * EXCHANGED >= total).sum()) + 1
     size = class_count(distinct)
 
@@ -313,8 +344,8 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         .agg(F.sum("n").alias("n")),
         "id",
         pairs,
-    ).select("id", "class").toPandas()
-    classes[at_hand["id"].to_numpy(np.int64)] = at_hand["class"].to_numpy(np.int64)
+    ).select("id", "class").toArrow()
+    classes[at_hand["id"].to_numpy()] = at_hand["class"].to_numpy()
     lexicon = stored(
         _assigned(
             learning.select("ids", "tail")
@@ -355,10 +386,10 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         .mapInPandas(_final_pairs(size), "slot long, n long")
         .groupBy("slot")
         .agg(F.sum("n").alias("n"))
-        .toPandas()
+        .toArrow()
     )
     pairs = np.zeros(size**2, np.int64)
-    pairs[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    pairs[found["slot"].to_numpy()] = found["n"].to_numpy()
     pairs = pairs.reshape(size, size)
 
     following = np.log10((pairs + 0.5) / (pairs.sum(axis=1, keepdims=True) + 0.5 * size))

@@ -170,6 +170,29 @@ def test_words_join_the_class_that_fits_their_neighbours_best(spark):
         assert found == 1 if rare else math.isclose(fits[found], max(fits.values()), rel_tol=1e-9)
 
 
+def test_neighbour_counts_reach_the_driver_without_a_row_for_each(spark):
+    pick = np.random.default_rng(6)
+    size, exchanged = 60, 1500
+    classes = np.append(pick.integers(2, size, exchanged + 500), 1)
+    classes[0] = 0
+    texts = [pick.integers(-1, exchanged + 500, 2000) for _ in range(60)]
+    texts = [np.where(t == 0, 1, t) for t in texts]
+    beside, pairs = np.zeros((exchanged, 2, size), int), np.zeros((size, size), int)
+    for text in texts:
+        chain = classes[[0, *text, 0]]
+        np.add.at(pairs, (chain[:-1], chain[1:]), 1)
+        moved = (text > 0) & (text < exchanged)
+        np.add.at(beside, (text[moved], 0, chain[:-2][moved]), 1)
+        np.add.at(beside, (text[moved], 1, chain[2:][moved]), 1)
+    learning = spark.createDataFrame([(t.tolist(),) for t in texts], "ids array<int>").repartition(3)
+    tracemalloc.start()
+    found = class_model.neighbour_counts(learning, classes, size, exchanged)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found[0] == beside).all() and (found[1] == pairs).all()
+    assert peak < 4 * (beside.nbytes + pairs.nbytes)
+
+
 def test_exchange_finds_the_words_that_stand_alike(documents):
     # Made-up speech in which a word of one kind always follows one of the other.
     pick = random.Random(8)
