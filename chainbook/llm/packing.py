@@ -36,30 +36,65 @@ ROUNDINGS = range(1, 33)
 # Words with the Unicode white space before them.  No token reaches from a word into the space after it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# Latin words without an apostrophe, and the parts into which the usual byte-level rule cuts them.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+SIMPLE = re.compile(f"[ \n]?[!-&(-~{LATIN}]+")
+PARTS = re.compile(f"\n| ?[{LATIN}]+| ?[0-9]+| ?[^{LATIN}0-9 \n]+")
+# Byte-level vocabularies write bytes that cannot be seen as characters from 256 on.
+SHOWN = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 # How many words a worker remembers the ids of, and the longest of them.
 KNOWN_WORDS, LONGEST_KNOWN = 500_000, 32
 
 
+def _shown(part: str) -> str:
+    return part.encode().decode("latin-1").translate(SHOWN)
+
+
+class KnownWords(dict):
+    """Ids of words, as unsigned integers of four bytes, each looked up when it first comes."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model, self.cut = tokenizer, tokenizer.model, tokenizer.pre_tokenizer.pre_tokenize_str
+        self.parts: dict[str, bytes] = {}
+        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        # Words with a special token's string take a whole encoding, and all do where a normalizer may change them.
+        self.whole = re.compile("" if tokenizer.normalizer else "|".join(added) or "(?!)")
+        sample = "\nab12?!Éà 3 .ß"
+        self.usual = [part for part, _ in self.cut(sample)] == list(map(_shown, PARTS.findall(sample)))
+
+    def __missing__(self, word: str) -> bytes:
+        if self.whole.search(word):
+            found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif self.usual and SIMPLE.fullmatch(word):
+            found = b"".join([self.parts.get(part) or self._part(part) for part in PARTS.findall(word)])
+        else:
+            found = b"".join([self._ids(part) for part, _ in self.cut(word)])
+        if len(word) <= LONGEST_KNOWN and len(self) < KNOWN_WORDS:
+            self[word] = found
+        return found
+
+    def _part(self, part: str) -> bytes:
+        found = self._ids(_shown(part))
+        if len(part) <= LONGEST_KNOWN and len(self.parts) < KNOWN_WORDS:
+            self.parts[part] = found
+        return found
+
+    def _ids(self, part: str) -> bytes:
+        """Ids of a part that the tokenizer does not cut; the model alone spares the bookkeeping of a whole encoding."""
+        return array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
+
+
 class TextEncoder:
-    """Ids of whole texts by a byte-level tokenizer that encodes every distinct word once."""
+    """Ids of whole texts by a byte-level tokenizer that mostly encodes every distinct word once."""
 
     def __init__(self, path: str):
         # Spark gives every task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known = KnownWords(Tokenizer.from_file(path))
 
     def encode(self, text: str) -> bytes:
         """The text's ids as unsigned integers of four bytes, special tokens' strings as their ids."""
-        known, words = self.known, WORDS.findall(text)
-        new = [word for word in set(words) if word not in known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = array("I", found.ids).tobytes()
-        ids = b"".join([known[word] for word in words])
-        for word in new:
-            if len(word) > LONGEST_KNOWN or len(known) > KNOWN_WORDS:
-                del known[word]
-        return ids
+        return b"".join(map(self.known.__getitem__, WORDS.findall(text)))
 
 
 @lru_cache(maxsize=1)

@@ -411,6 +411,19 @@ def test_ids_are_those_of_the_whole_text(documents):
     assert len(rows) == len(texts)
 
 
+def test_new_words_of_known_parts_need_no_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, encoder = Tokenizer.from_file(path), packing.TextEncoder(path)
+    pick = random.Random(12)
+    signs = ["a", "Zq", "é", "ß", "Ɂ", "ı", "×", "ª", "7", "²", "'s", "'", "_", "-", "!?", " ", "  ", "\n", "\t", "\r\n", "\xad", "\xa0", "日本", "<|endoftext|>"]
+    texts = ["".join(pick.choices(signs, k=pick.randint(1, 25))) for _ in range(3000)]
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == plain.encode(text, add_special_tokens=False).ids
+    encoder.encode(" cat, dog.")
+    encoder.known.model = encoder.known.tokenizer = None
+    assert np.frombuffer(encoder.encode(" cat. dog,"), np.uint32).tolist() == plain.encode(" cat. dog,").ids
+
+
 def test_packing_ends_where_gaps_cannot_be_avoided(spark):
     # Neither 400 nor 310 nor their sums fill a sequence of 1,024.
     rows = packing.pack(spark.range(800).selectExpr("id", "400 - 90 * (id % 2) AS length"), 1024, per_partition=200).collect()
