@@ -9,17 +9,21 @@ its best member.  The best region yields its member and is split by the step at
 which others leave it.
 
 Pieces never cross from a word into the next space, so each distinct word's
-lattice is built once per batch and all draws run on arrays.
+lattice is built once per batch.  Each draw is made for all texts of a batch
+together, on arrays that hold their steps in a row.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -33,6 +37,8 @@ CHARACTERS_AT_ONCE = 1_000_000
 LEADING_BITS = 20
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 FOUND = "draw int, ids array<int>, log_prob double, perturbed double, inclusion double"
+NAMES = [column.split()[0] for column in FOUND.split(", ")]
+LEAST_LOG = np.log(1e-300)
 
 
 class Vocabulary:
@@ -95,225 +101,304 @@ def vocabulary(path: str) -> Vocabulary:
 class Lattice:
     """Pieces of many words: edges between character positions, with probabilities.
 
-    Edges are sorted by their start.  ``share`` is an edge's probability among
+    Positions are numbered by the characters left to the word's end, and edges
+    sorted by their start and length.  ``share`` is an edge's probability among
     those of its start, given all ways to finish the word from its end.
     """
 
     def __init__(self, units: list[str], words: Vocabulary):
-        codes = np.frombuffer("".join(units).encode("utf-32-le"), "<u4").astype(np.uint64)
         lengths = np.fromiter(map(len, units), np.int64, len(units))
-        ends = np.cumsum(lengths + 1) - 1  # one more position after each word: its end
-        self.begin, self.end = ends - lengths, ends
-        position = np.arange(len(codes)) + np.repeat(np.arange(len(units)), lengths)
-        left = np.repeat(ends, lengths) - position
-        starts, sizes, numbers = [], [], []
-        active, value = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
-        single = np.zeros(len(codes), bool)
-        size = 0
+        codes = np.frombuffer("".join(units).encode("utf-32-le"), "<u4").astype(np.uint64)
+        # With the longest words first, those that reach a given distance from the end are the first ones.
+        longest = np.argsort(-lengths, kind="stable")
+        place = np.empty(len(units), np.int64)
+        place[longest] = np.arange(len(units))
+        reach = np.searchsorted(-lengths[longest], -np.arange(int(lengths.max(initial=0)) + 1), side="right")
+        level = np.concatenate(([0], np.cumsum(reach)))
+        self.begin, self.end = level[lengths] + place, place
+
+        # A position's character and, by ``level``, its distance from the end and its word.
+        left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(codes))
+        word = np.repeat(place, lengths)
+        position = level[left] + word
+        count = np.zeros(int(level[-1]), np.int64)
+        found = []
+        active, value, size = np.arange(len(codes)), np.zeros(len(codes), np.uint64), 0
         while len(active):
             value = (value + codes[active + size] + np.uint64(1)) * HASH_STEP
             size += 1
             at = words.find(value)
             known = words.hashes[at] == value
-            active, value, at = active[known], value[known], at[known]
-            whole = words.numbers[at] >= 0
-            starts.append(active[whole])
-            sizes.append(np.full(int(whole.sum()), size))
-            numbers.append(words.numbers[at[whole]])
+            number = np.where(known, words.numbers[at], -1)
+            start = active
             if size == 1:
-                single[active[whole]] = True
-            longer = left[active] > size
+                # A character without a piece of its own can be spelt in bytes; -1 minus its code stands for them.
+                number = np.where(number >= 0, number, -1 - codes.astype(np.int64))
+            else:
+                whole = number >= 0
+                start, number = active[whole], number[whole]
+            source = position[start]
+            found.append((source, level[left[start] - size] + word[start], number, count[source]))
+            count[source] += 1
+            longer = known & (left[active] > size)
             active, value = active[longer], value[longer]
-        # A character without a piece of its own can be spelt in bytes; -1 minus its code stands for them.
-        spelt = np.flatnonzero(~single)
-        width = 1 + (codes[spelt] >= 0x80).astype(int) + (codes[spelt] >= 0x800) + (codes[spelt] >= 0x10000)
-        start = np.concatenate([*starts, spelt])
-        size_of = np.concatenate([*sizes, np.ones(len(spelt), np.int64)])
-        number = np.concatenate([*numbers, -1 - codes[spelt].astype(np.int64)])
-        weight = np.where(number >= 0, words.weight[np.maximum(number, 0)], 0.0)
-        weight[len(weight) - len(spelt) :] = width * words.byte_weight
-
-        # Numbers that no two edges share sort faster than several keys do.
-        sizes_up_to = int(size_of.max(initial=0)) + 1
-        order = np.argsort((left[start] * len(codes) + start) * sizes_up_to + size_of)
-        start, size_of, number, weight = start[order], size_of[order], number[order], weight[order]
-        source, target = position[start], position[start] + size_of
-        total = np.zeros(int(ends[-1]) + 1)
-        # Positions are finished from the word's end backwards, all words side by side.
-        rounds = np.flatnonzero(np.diff(left[start], prepend=0))
-        for a, b in zip(rounds, [*rounds[1:], len(start)]):
-            firsts = np.flatnonzero(np.diff(source[a:b], prepend=-1))
-            total[source[a:b][firsts]] = np.logaddexp.reduceat(weight[a:b] + total[target[a:b]], firsts)
-        share = np.exp(weight + total[target] - total[source])
-        order = np.argsort(source * sizes_up_to + target - source)
-        self.target, self.number, self.share = target[order], number[order], share[order]
-        self.log_share = np.log(np.maximum(self.share, 1e-300))
-        count = np.bincount(source, minlength=len(total))
+
         self.last = np.cumsum(count)
         self.first = self.last - count
-        self.source, self.choices = source[order], count[source[order]]
+        edges = int(count.sum())
+        self.target, self.number = np.empty(edges, np.int64), np.empty(edges, np.int64)
+        for source, target, number, rank in found:
+            edge = self.first[source] + rank
+            self.target[edge], self.number[edge] = target, number
+        self.source = np.repeat(np.arange(len(count)), count)
+        weight = words.weight[np.maximum(self.number, 0)]
+        spelt = np.flatnonzero(self.number < 0)
+        weight[spelt] = _width(-1 - self.number[spelt]) * words.byte_weight
+        # Positions are finished from the word's end backwards, all words side by side.
+        total = np.zeros(len(count))
+        for a, b in zip(level[1:], level[2:]):
+            low, high = self.first[a], self.last[b - 1]
+            weight[low:high] += total[self.target[low:high]]
+            total[a:b] = np.logaddexp.reduceat(weight[low:high], self.first[a:b] - low)
+        self.log_share = weight - total[self.source]
+        self.share = np.exp(self.log_share)
+        self.log_share = np.maximum(self.log_share, LEAST_LOG)
         self.sum = np.concatenate(([0.0], np.cumsum(self.share)))
 
     def draw(self, at: np.ndarray, uniform: np.ndarray) -> np.ndarray:
         """An edge from each position, drawn by its share."""
-        low, high = self.first[at], self.last[at]
-        goal = self.sum[low] + uniform * (self.sum[high] - self.sum[low])
-        edge, high, beyond = low.copy(), high - 1, np.arange(len(at))
+        low, edge = self.first[at], self.last[at]
+        start = self.sum[low]
+        goal = start + uniform * (self.sum[edge] - start)
+        edge -= 1
+        # A position has few edges and the longest are the likeliest, so stepping down beats a search among all.
+        beyond = np.flatnonzero((self.sum[edge] > goal) & (edge > low))
         while len(beyond):
-            # A position has few edges, so stepping through them beats a search among all.
+            edge[beyond] -= 1
             here = edge[beyond]
-            beyond = beyond[(here < high[beyond]) & (self.sum[here + 1] <= goal[beyond])]
-            edge[beyond] += 1
+            beyond = beyond[(self.sum[here] > goal[beyond]) & (here > low[beyond])]
         return edge
 
 
-def _uniform(seed: np.ndarray, *parts) -> np.ndarray:
-    """Numbers strictly between 0 and 1 that depend on the arguments alone."""
-    value = np.asarray(seed, np.uint64)
+def _width(codes: np.ndarray) -> np.ndarray:
+    """Bytes that each character takes in UTF-8."""
+    return 1 + (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000)
+
+
+def _mix(value: np.ndarray, part) -> np.ndarray:
     with np.errstate(over="ignore"):
-        for part in parts:
-            value = (value ^ np.asarray(part).astype(np.uint64)) * HASH_STEP
-            value = (value ^ (value >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-            value ^= value >> np.uint64(32)
+        value = (value ^ np.asarray(part).astype(np.uint64)) * HASH_STEP
+        value = (value ^ (value >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return value ^ (value >> np.uint64(32))
+
+
+def _uniform(value: np.ndarray, *parts) -> np.ndarray:
+    """Numbers strictly between 0 and 1 that depend on the arguments alone."""
+    for part in parts:
+        value = _mix(value, part)
     return ((value >> np.uint64(11)).astype(float) + 0.5) / float(1 << 53)
 
 
-def _finish(lattice: Lattice, at: np.ndarray, goal: np.ndarray, seed: np.ndarray, unit: np.ndarray, draw: int):
-    """Draw edges from positions ``at`` to their words' ends; returns edges and their units' places, in order."""
-    places, edges = [], []
-    alive, step = np.flatnonzero(at < goal), 0
-    at = at.copy()
+def _gumbel(uniform: np.ndarray) -> np.ndarray:
+    return -np.log(-np.log(uniform))
+
+
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` numbers from each start on, one range after the other."""
+    ends = np.cumsum(count)
+    return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(start - ends + count, count)
+
+
+def _finish(lattice: Lattice, at: np.ndarray, goal: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Draw edges from positions ``at`` to their words' ends; returns them word by word, and how many each has."""
+    count, steps = np.zeros(len(at), np.int64), []
+    alive = np.flatnonzero(at != goal)
+    at, goal, seed = at[alive], goal[alive], seed[alive]
     while len(alive):
-        drawn = lattice.draw(at[alive], _uniform(seed[alive], draw, unit[alive], step))
-        places.append(alive)
-        edges.append(drawn)
-        at[alive] = lattice.target[drawn]
-        alive = alive[at[alive] < goal[alive]]
-        step += 1
-    if not places:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    place = np.concatenate(places)
-    order = np.argsort(place, kind="stable")
-    return np.concatenate(edges)[order], place[order]
-
-
-class _Path:
-    """A drawn segmentation and the regions that leave it at each step."""
-
-    def __init__(self, lattice, edges, units, value, seed, draw, since=0, barred=()):
+        drawn = lattice.draw(at, _uniform(seed, len(steps)))
+        steps.append((alive, drawn))
+        count[alive] += 1
+        at = lattice.target[drawn]
+        on = np.flatnonzero(at != goal)
+        alive, at, goal, seed = alive[on], at[on], goal[on], seed[on]
+    begin = np.cumsum(count) - count
+    edges = np.empty(int(count.sum()), np.int64)
+    for step, (places, drawn) in enumerate(steps):
+        edges[begin[places] + step] = drawn
+    return edges, count
+
+
+class _Paths:
+    """One drawn segmentation of each of many texts, and the regions that leave it at each step.
+
+    ``text`` has the texts' numbers, ``begin`` and ``length`` where each one's steps
+    stand in ``edges`` and ``units``.  Regions are open from step ``since`` on, where
+    the edges in ``barred`` (-1: none) are taken already.
+    """
+
+    def __init__(self, lattice, text, length, edges, units, value, seeds, draw, since, barred):
+        self.text, self.length, self.edges, self.units = text, length, edges, units
+        self.value, self.since, self.barred = value, since, barred
+        self.begin = np.cumsum(length) - length
         logs = lattice.log_share[edges]
+        self.log_prob = np.add.reduceat(logs, self.begin)
         before = np.cumsum(logs) - logs
-        source = lattice.source[edges]
-        others = 1 - lattice.share[edges]
-        count = lattice.choices[edges] - 1
-        if since < len(edges) and barred:
-            others[since] -= lattice.share[list(barred)].sum()
-            count[since] -= len(barred)
-        with np.errstate(divide="ignore"):
-            mass = np.where(count > 0, before + np.log(np.maximum(others, 1e-300)), -np.inf)
-        gumbel = mass - np.log(-np.log(_uniform(seed, 1 << 20, draw, np.arange(len(edges)))))
-        # A region's best value lies below that of the region it was cut from.
-        self.best = -np.logaddexp(-value, -gumbel)
-        self.best[:since] = -np.inf
-        self.edges, self.units, self.source = edges, units, source
-        self.since, self.barred = since, tuple(barred)
-        self.value, self.log_prob = value, float(logs.sum())
+        self.opened = length - since
+        self.open = np.cumsum(self.opened) - self.opened  # where each text's regions begin
+        at = _ranges(self.begin + since, self.opened)
+        edge = edges[at]
+        source = lattice.source[edge]
+        others, count = 1 - lattice.share[edge], lattice.last[source] - lattice.first[source] - 1
+        others[self.open] -= np.where(barred >= 0, lattice.share[barred], 0.0).sum(axis=1)
+        count[self.open] -= (barred >= 0).sum(axis=1)
+        mass = before[at] - np.repeat(before[self.begin], self.opened) + np.log(np.maximum(others, 1e-300))
+        seed = np.repeat(_mix(_mix(seeds, 1 << 20), draw), self.opened)
+        step = _ranges(since, self.opened)
+        self.region = np.where(count > 0, mass + _gumbel(_uniform(seed, step)), -np.inf)
+        self.rank()
+
+    def rank(self) -> None:
+        """Find each text's best region; its best value lies below that of the region it was cut from."""
+        self.top = np.maximum.reduceat(self.region, self.open)
+        self.best = -np.logaddexp(-self.value, -self.top)
+
+    def enter(self, rows: np.ndarray, lattice: Lattice, seeds: np.ndarray, draw: int):
+        """Close the best regions of some texts; returns the step of each, an edge drawn there and those taken."""
+        at = _ranges(self.open[rows], self.opened[rows])
+        row = np.repeat(np.arange(len(rows)), self.opened[rows])
+        hits = np.flatnonzero(self.region[at] == self.top[rows][row])
+        hits = hits[np.flatnonzero(np.diff(row[hits], prepend=-1))]
+        step = at[hits] - self.open[rows] + self.since[rows]
+        self.region[at[hits]] = -np.inf
+        left = self.edges[self.begin[rows] + step]
+        barred = np.where((step == self.since[rows])[:, None], self.barred[rows], -1)
+        barred = np.concatenate([barred, left[:, None]], axis=1)
+        # One of the edges that leave here, but for those already taken.
+        source = lattice.source[left]
+        first, last = lattice.first[source], lattice.last[source]
+        edge = first[:, None] + np.arange(int((last - first).max()))
+        free = edge < last[:, None]
+        for taken in barred.T:
+            free &= edge != taken[:, None]
+        share = np.cumsum(np.where(free, lattice.share[np.minimum(edge, last[:, None] - 1)], 0.0), axis=1)
+        beyond = free & (share > (_uniform(seeds, 3, draw, step) * share[:, -1])[:, None])
+        final = free.shape[1] - 1 - free[:, ::-1].argmax(axis=1)
+        return step, first + np.where(beyond.any(axis=1), beyond.argmax(axis=1), final), barred
+
+
+def _draw_paths(lattice: Lattice, units: np.ndarray, counts: np.ndarray, seeds: np.ndarray, k: int):
+    """Up to ``k`` distinct paths through each text's words, and the best value left outside them.
+
+    ``units`` has the words of all texts, ``counts`` how many each text has, one at least.
+    """
+    texts = np.arange(len(counts))
+    begin = np.cumsum(counts) - counts
+    found: list[_Paths] = []
+    best = np.full((k, len(counts)), -np.inf)
+    # First the whole space is entered, then of each text the best region left.
+    text, value, since = texts, _gumbel(_uniform(seeds, 7)), np.zeros(len(counts), np.int64)
+    barred = np.full((len(counts), 0), -1)
+    head_edges = head_units = np.zeros(0, np.int64)
+    heads, unit, entered = since, since, None
+    for draw in range(1, k + 1):
+        tails = counts[text] - unit
+        ordinal = _ranges(unit, tails)
+        word = units[_ranges(begin[text] + unit, tails)]
+        at = lattice.begin[word]
+        if entered is not None:
+            at[np.cumsum(tails) - tails] = lattice.target[entered]
+        seed = _mix(np.repeat(_mix(seeds[text], draw), tails), ordinal)
+        edges, steps = _finish(lattice, at, lattice.end[word], seed)
+        tail = np.add.reduceat(steps, np.cumsum(tails) - tails)
+        length = heads + tail
+        start = np.cumsum(length) - length
+        path_edges, path_units = np.empty((2, int(length.sum())), np.int64)
+        to = _ranges(start, heads)
+        path_edges[to], path_units[to] = head_edges, head_units
+        to = _ranges(start + heads, tail)
+        path_edges[to], path_units[to] = edges, np.repeat(ordinal, steps)
+        found.append(_Paths(lattice, text, length, path_edges, path_units, value, seeds[text], draw, since, barred))
+        best[draw - 1, text] = found[-1].best
+
+        outside = best.max(axis=0)
+        if draw == k:
+            break
+        chosen = best.argmax(axis=0)
+        parts = []
+        for number, paths in enumerate(found):
+            rows = np.flatnonzero((chosen[paths.text] == number) & (outside[paths.text] > -np.inf))
+            if not len(rows):
+                continue
+            step, edge, taken = paths.enter(rows, lattice, seeds[paths.text[rows]], draw)
+            paths.rank()
+            best[number, paths.text] = paths.best
+            at = _ranges(paths.begin[rows], step + 1)
+            head = paths.edges[at]
+            head[np.cumsum(step + 1) - 1] = edge
+            taken = np.pad(taken, ((0, 0), (0, draw - taken.shape[1])), constant_values=-1)
+            last = paths.units[paths.begin[rows] + step]
+            parts.append((paths.text[rows], outside[paths.text[rows]], step, edge, taken, last, head, paths.units[at]))
+        if not parts:
+            break
+        text, value, since, entered, barred, unit, head_edges, head_units = map(np.concatenate, zip(*parts))
+        heads = since + 1
+    return found, outside
+
+
+def _drawn(texts: list[str], seeds: np.ndarray, words: Vocabulary, k: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Up to ``k`` distinct segmentations of each text as columns, with the text's number for each.
+
+    Those of a text follow each other; ``ids`` are all pieces in a row and ``size`` how many each one has.
+    """
+    numbers: defaultdict[str, int] = defaultdict(count().__next__)
+    spelt = [list(map(numbers.__getitem__, UNIT.findall(" " + t))) if t else [] for t in texts]
+    counts = np.fromiter(map(len, spelt), np.int64, len(texts))
+    filled, empty = np.flatnonzero(counts), np.flatnonzero(counts == 0)
+    # An empty text has the empty segmentation only.
+    none, one = np.zeros(len(empty)), np.ones(len(empty))
+    columns = [(empty, one.astype(np.int32), none, none, one, none.astype(np.int64))]
+    ids = [np.zeros(0, np.int32)]
+    if len(filled):
+        lattice = Lattice(list(numbers), words)
+        units = np.fromiter(chain.from_iterable(spelt), np.int64, int(counts.sum()))
+        seeds = np.asarray(seeds).astype(np.int64).view(np.uint64)[filled]
+        found, outside = _draw_paths(lattice, units, counts[filled], seeds, k)
+        for draw, paths in enumerate(found, 1):
+            # The best value left outside is the threshold that the drawn ones passed.
+            limit = outside[paths.text]
+            chance = -np.expm1(-np.exp(np.minimum(paths.log_prob - limit, 50.0)))
+            chance[limit == -np.inf] = 1.0
+            pieces, size = _ids(lattice.number[paths.edges], paths.begin, words)
+            ids.append(pieces)
+            number = np.full(len(size), draw, np.int32)
+            columns.append((filled[paths.text], number, paths.log_prob, paths.value, chance, size))
+    text, draw, log_prob, perturbed, inclusion, size = map(np.concatenate, zip(*columns))
+    order = np.lexsort((draw, text))
+    ids = np.concatenate(ids)[_ranges((np.cumsum(size) - size)[order], size[order])]
+    out = {"draw": draw, "log_prob": log_prob, "perturbed": perturbed, "inclusion": inclusion, "size": size}
+    return text[order], {name: column[order] for name, column in out.items()} | {"ids": ids}
 
 
 def segmentations(texts: list[str], seeds: np.ndarray, words: Vocabulary, k: int) -> list[list[dict]]:
     """Up to ``k`` distinct segmentations of each text, likelier ones more often first."""
-    numbers: dict[str, int] = {}
-    spelt = [[numbers.setdefault(u, len(numbers)) for u in UNIT.findall(" " + t)] if t else [] for t in texts]
-    out: list[list[dict]] = [
-        [] if t else [{"draw": 1, "ids": [], "log_prob": 0.0, "perturbed": 0.0, "inclusion": 1.0}] for t in texts
-    ]
-    filled = [i for i, t in enumerate(texts) if t]
-    if not filled:
-        return out
-    lattice = Lattice(list(numbers), words)
-    seeds = np.asarray(seeds).astype(np.int64).view(np.uint64)
-    paths: dict[int, list[_Path]] = {i: [] for i in filled}
-    # What is left to draw: of each text the region to enter, first the whole space.
-    waiting = [(i, None, 0, -np.log(-np.log(float(_uniform(seeds[i], 7)))), -1) for i in filled]
-    for draw in range(1, k + 1):
-        at, goal, seed, unit, begins = [], [], [], [], [0]
-        for i, path, step, _, edge in waiting:
-            units = np.array(spelt[i])
-            from_unit = 0 if path is None else int(path.units[step])
-            start = lattice.begin[units[from_unit:]].copy()
-            if path is not None:
-                start[0] = lattice.target[edge]
-            at.append(start)
-            goal.append(lattice.end[units[from_unit:]])
-            unit.append(np.arange(from_unit, len(units)))
-            seed.append(np.full(len(start), seeds[i], np.uint64))
-            begins.append(begins[-1] + len(start))
-        if not waiting:
-            break
-        units = np.concatenate(unit)
-        edges, place = _finish(lattice, np.concatenate(at), np.concatenate(goal), np.concatenate(seed), units, draw)
-        bounds = np.searchsorted(place, begins)
-        for (i, path, step, value, edge), a, b in zip(waiting, bounds, bounds[1:]):
-            tail, tail_units = edges[a:b], units[place[a:b]]
-            if path is None:
-                new = _Path(lattice, tail, tail_units, value, seeds[i], draw)
-            else:
-                barred = (path.barred if step == path.since else ()) + (int(path.edges[step]),)
-                new = _Path(
-                    lattice,
-                    np.concatenate([path.edges[:step], [edge], tail]),
-                    np.concatenate([path.units[:step], [path.units[step]], tail_units]),
-                    value,
-                    seeds[i],
-                    draw,
-                    step,
-                    barred,
-                )
-            paths[i].append(new)
-        waiting = []
-        for i in filled:
-            if len(paths[i]) < draw:
-                continue
-            path = max(paths[i], key=lambda p: p.best.max())
-            step = int(path.best.argmax())
-            value = float(path.best[step])
-            if value == -np.inf:
-                continue
-            # One of the edges that leave here, but for those already taken.
-            barred = {int(path.edges[step]), *(path.barred if step == path.since else ())}
-            source = path.source[step]
-            free = [e for e in range(lattice.first[source], lattice.last[source]) if e not in barred]
-            share = np.cumsum(lattice.share[free])
-            pick = int(np.searchsorted(share, float(_uniform(seeds[i], 3, draw, step)) * share[-1], side="right"))
-            path.best[step] = -np.inf
-            waiting.append((i, path, step, value, free[min(pick, len(free) - 1)]))
-    # The best value left outside is the threshold that the drawn ones passed.
-    threshold = {i: value for i, _, _, value, _ in waiting}
-    for i in filled:
-        for draw, path in enumerate(paths[i], 1):
-            limit = threshold.get(i, -np.inf)
-            chance = 1.0 if limit == -np.inf else float(-np.expm1(-np.exp(min(path.log_prob - limit, 50.0))))
-            out[i].append(
-                {
-                    "draw": draw,
-                    "ids": _ids(lattice.number[path.edges], words),
-                    "log_prob": path.log_prob,
-                    "perturbed": path.value,
-                    "inclusion": chance,
-                }
-            )
+    text, found = _drawn(texts, seeds, words, k)
+    ids = np.split(found.pop("ids"), np.cumsum(found.pop("size"))[:-1])
+    out: list[list[dict]] = [[] for _ in texts]
+    for i, pieces, *values in zip(text.tolist(), ids, *(column.tolist() for column in found.values())):
+        out[i].append({"ids": pieces, **dict(zip(found, values))})
     return out
 
 
-def _ids(numbers: np.ndarray, words: Vocabulary) -> np.ndarray:
-    if (numbers >= 0).all():
-        return numbers.astype(np.int32)
-    codes = np.maximum(-1 - numbers, 0)
-    width = 1 + (codes >= 0x80).astype(int) + (codes >= 0x800) + (codes >= 0x10000)
+def _ids(numbers: np.ndarray, begin: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces with spelt characters as bytes, and how many there are from each place in ``begin`` to the next."""
+    width = np.ones(len(numbers), np.int64)
+    spelt = np.flatnonzero(numbers < 0)
+    codes = -1 - numbers[spelt]
+    width[spelt] = _width(codes)
     ids = np.repeat(numbers, width)
-    spelt = codes[numbers < 0].astype("<u4").tobytes().decode("utf-32-le").encode()
-    ids[ids < 0] = np.frombuffer(spelt, np.uint8).astype(np.int64) + words.first_byte
-    return ids.astype(np.int32)
+    spelling = codes.astype("<u4").tobytes().decode("utf-32-le").encode()
+    ids[ids < 0] = np.frombuffer(spelling, np.uint8).astype(np.int64) + words.first_byte
+    return ids.astype(np.int32), np.add.reduceat(width, begin)
 
 
 def sample_segmentations(docs: DataFrame, model: str, k: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -327,14 +412,18 @@ def sample_segmentations(docs: DataFrame, model: str, k: int, key: str = "doc_id
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(key).alias("seed"), text_bytes(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
 
-    def drawn(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def drawn(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(model)
         for part in parts:
-            share = part["text"].map(len).cumsum() // CHARACTERS_AT_ONCE
-            for _, some in part.groupby(share, sort=False):
-                texts = [x.decode("utf-8", "replace") for x in some["text"]]
-                found = segmentations(texts, some["seed"].to_numpy(), words, k)
-                keys = np.repeat(np.arange(len(some)), [len(f) for f in found])
-                yield pd.DataFrame([x for f in found for x in f]).assign(key=some["key"].take(keys).array)
-
-    return rows.mapInPandas(drawn, f"{FOUND}, key {kind}").select(F.col("key").alias(key), *[c.split()[0] for c in FOUND.split(", ")])
+            share = np.cumsum(pc.binary_length(part["text"]).to_numpy(zero_copy_only=False)) // CHARACTERS_AT_ONCE
+            cuts = np.flatnonzero(np.diff(share, prepend=-1, append=-1))
+            for a, b in zip(cuts, cuts[1:]):
+                some = part.slice(a, b - a)
+                texts = [x.decode("utf-8", "replace") for x in some["text"].to_pylist()]
+                text, found = _drawn(texts, some["seed"].to_numpy(), words, k)
+                ends = np.concatenate(([0], np.cumsum(found.pop("size")))).astype(np.int32)
+                found["ids"] = pa.ListArray.from_arrays(ends, found["ids"])
+                columns = [pa.array(found[name]) for name in NAMES]
+                yield pa.RecordBatch.from_arrays([*columns, some["key"].take(pa.array(text))], [*NAMES, "key"])
+
+    return rows.mapInArrow(drawn, f"{FOUND}, key {kind}").select(F.col("key").alias(key), *NAMES)

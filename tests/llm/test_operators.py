@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import sys
 import tracemalloc
 import zlib
 
@@ -354,6 +355,39 @@ def test_segmentations_are_distinct_and_decode_to_the_text(documents):
     assert sum(chance.values()) > 0.99 and all(abs(share[s] / 4000 - p) < 0.04 for s, p in chance.items())
 
 
+def test_segmentations_are_drawn_for_a_whole_batch_at_once():
+    words = subwords.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [prose(i % 20, 5 + i % 7) for i in range(400)] + ["", "a", "  "]
+    seeds = np.arange(len(texts)) * 7919
+
+    def calls(size: int) -> int:
+        events = []
+        sys.setprofile(lambda frame, event, argument: events.append(1) if event in ("call", "c_call") else None)
+        try:
+            subwords.segmentations(texts[:size], seeds[:size], words, 2)
+        finally:
+            sys.setprofile(None)
+        return len(events)
+
+    # More texts make longer arrays, not more steps in Python for each of them.
+    assert calls(400) - calls(200) < 200 * 30
+    # What is drawn for a text does not depend on the texts beside it, also once there are no more segmentations.
+    together = subwords.segmentations(texts, seeds, words, 4)
+    for i in (0, 7, 399, 400, 401, 402):
+        alone = subwords.segmentations([texts[i]], seeds[i : i + 1], words, 4)[0]
+        assert [list(d["ids"]) for d in alone] == [list(d["ids"]) for d in together[i]]
+
+
+def test_second_segmentations_follow_the_probabilities_of_those_left():
+    words = subwords.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    drawn = subwords.segmentations(["cat"] * 4000, np.arange(4000) * 7919, words, 2)
+    pairs = collections.Counter(tuple(tuple(d["ids"].tolist()) for d in found) for found in drawn)
+    chance = {tuple(d["ids"].tolist()): math.exp(d["log_prob"]) for found in drawn for d in found}
+    for (first, second), times in pairs.items():
+        expected = chance[first] * chance[second] / (1 - chance[first])
+        assert first != second and abs(times / 4000 - expected) < 0.04
+
+
 def test_main_text_leaves_out_what_stands_beside_the_article():
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a>Home</a> <a>More</a></nav>
         <div class="ad">Buy, buy!</div><article><h1>Head &amp; line</h1><p>First  para,<br>goes <b>on</b>.<p>Second one, longer.
