@@ -14,12 +14,13 @@ classes with it.  Only words seen less often share one class for rare words.
 
 from __future__ import annotations
 
-from collections import Counter
+import itertools
 from collections.abc import Iterable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ EXCHANGED = 30_000
 AT_HAND = 3_000_000
 LEAST_COUNT = 3
 PASSES = 6
-COUNTED_AT_ONCE = 200_000
+TEXTS_AT_ONCE = 1000  # arrays over the words of more texts take much memory
 BLOCK_BITS = 12  # counts travel in blocks of so many slots, as a power of two
 TAIL = 0xFFFF  # stands in a text's classes for a word that is not at hand
 
@@ -43,45 +44,61 @@ def class_count(distinct: int) -> int:
     return 4 + round(4 * distinct**0.25)
 
 
-def _count_words(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: Counter = Counter()
+def _pieces(rows):
+    """``rows``, a table or array of texts, in pieces of ``TEXTS_AT_ONCE``; one empty piece if there are none."""
+    return [rows[at : at + TEXTS_AT_ONCE] for at in range(0, max(len(rows), 1), TEXTS_AT_ONCE)]
 
-    def flush() -> pd.DataFrame:
-        out = pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-        counts.clear()
-        return out
 
-    for part in parts:
-        for text in part["text"]:
-            counts.update(text.lower().split())
-            counts[END] += 1
-            if len(counts) > COUNTED_AT_ONCE:
-                yield flush()
-    if counts:
-        yield flush()
-
-
-def _spelled(vocabulary: list[bytes]):
-    """Pandas UDF from texts to known words' numbers, others as -1, and those others themselves."""
-
-    @F.pandas_udf("struct<ids: array<int>, tail: array<binary>>")
-    def spelled(texts: pd.Series) -> pd.DataFrame:
-        known = {word: i for i, word in enumerate(vocabulary)}
-        ids, tails = [], []
-        for text in texts:
-            words = text.lower().split()
-            numbers = np.fromiter(map(known.get, words, repeat(-1)), np.int32, len(words))
-            ids.append(numbers)
-            tails.append([words[i] for i in np.flatnonzero(numbers < 0)])
-        return pd.DataFrame({"ids": ids, "tail": tails})
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Lower-cased words of all texts in a row, and the places among them where each text begins and the last one ends."""
+    # These functions touch ASCII only, so that other bytes need not be valid text.
+    texts = texts.cast(options=pc.CastOptions(pa.string(), allow_invalid_utf8=True))
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words = parts.flatten().cast(pa.binary())
+    # White space at either end of a text leaves an empty part.
+    full = pc.greater(pc.binary_length(words), 0)
+    return words.filter(full), _places(full, parts.offsets.to_numpy())
+
+
+def _places(kept: pa.Array, places: np.ndarray) -> np.ndarray:
+    """Where ``places`` in an array are once only its ``kept`` entries are left."""
+    return np.append(np.int32(0), np.cumsum(kept, dtype=np.int32))[places]
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            words, n = pa.chunked_array([_words(texts)[0] for texts in _pieces(batch["text"])]).value_counts().flatten()
+            yield pa.record_batch({"word": words, "n": n})
+            yield pa.record_batch({"word": pa.array([END]), "n": pa.array([batch.num_rows])})
+    # Workers outlive their tasks, so they give back memory that they no longer use.
+    pa.default_memory_pool().release_unused()
+
+
+def _spelled(vocabulary: pa.Array):
+    """Arrow UDF from texts to known words' numbers, 32 bits each and -1 for others, and those others themselves."""
+
+    def piece(texts: pa.Array) -> pa.Array:
+        words, places = _words(texts)
+        numbers = pc.index_in(words, value_set=vocabulary)
+        unknown = numbers.is_null()
+        tail = pa.ListArray.from_arrays(_places(unknown, places), words.filter(unknown))
+        packed = [None, pa.py_buffer(4 * places), pa.py_buffer(numbers.fill_null(-1).to_numpy())]
+        return pa.StructArray.from_arrays([pa.Array.from_buffers(pa.binary(), len(texts), packed), tail], ["ids", "tail"])
+
+    @F.arrow_udf("struct<ids: binary, tail: array<binary>>")
+    def spelled(texts: pa.Array) -> pa.Array:
+        found = pa.concat_arrays([piece(some) for some in _pieces(texts)])
+        pa.default_memory_pool().release_unused()
+        return found
 
     return spelled
 
 
-def _class_chain(ids: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _class_chain(ids: Iterable[bytes], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numbers and classes of all texts in a row, each text closed by the end token, number 0."""
-    end = np.zeros(1, np.int32)
-    numbers = np.concatenate([end, *[x for text in ids for x in (text, end)]])
+    end = bytes(4)
+    numbers = np.frombuffer(end + b"".join(x for text in ids for x in (text, end)), np.int32)
     return numbers, classes[numbers]
 
 
@@ -94,8 +111,8 @@ def _neighbours(classes: np.ndarray, size: int, exchanged: int):
     def counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         beside = np.zeros(exchanged * 2 * size, np.int64)
         pairs = np.zeros(size * size, np.int64)
-        for part in parts:
-            numbers, chain = _class_chain(list(part["ids"]), classes)
+        for part in itertools.chain.from_iterable(map(_pieces, parts)):
+            numbers, chain = _class_chain(part["ids"], classes)
             pairs += np.bincount(chain[:-1] * size + chain[1:], minlength=len(pairs))
             inner = np.flatnonzero((numbers[1:-1] > 0) & (numbers[1:-1] < exchanged)) + 1
             at = numbers[inner].astype(np.int64) * 2 * size
@@ -203,10 +220,12 @@ def _surroundings_at_hand(classes: np.ndarray, size: int, exchanged: int):
 
     def gathered(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            numbers, chain = _class_chain(list(part["ids"]), classes)
-            at = np.flatnonzero(numbers >= exchanged)
-            packed = (numbers[at].astype(np.int64) * size + chain[at - 1]) * size + chain[at + 1]
-            packed, n = np.unique(packed, return_counts=True)
+            found = []
+            for ids in _pieces(part["ids"]):
+                numbers, chain = _class_chain(ids, classes)
+                at = np.flatnonzero(numbers >= exchanged)
+                found.append((numbers[at].astype(np.int64) * size + chain[at - 1]) * size + chain[at + 1])
+            packed, n = np.unique(np.concatenate(found), return_counts=True)
             yield pd.DataFrame({"packed": packed, "n": n})
 
     return gathered
@@ -216,8 +235,8 @@ def _surroundings_of_tail(classes: np.ndarray, size: int):
     """Words that are not at hand, spelled out, with the classes before and after them."""
 
     def gathered(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            numbers, chain = _class_chain(list(part["ids"]), classes)
+        for part in itertools.chain.from_iterable(map(_pieces, parts)):
+            numbers, chain = _class_chain(part["ids"], classes)
             at = np.flatnonzero(numbers < 0)
             yield pd.DataFrame({"word": [w for words in part["tail"] for w in words], "around": chain[at - 1] * size + chain[at + 1]})
 
@@ -234,7 +253,7 @@ def _assigned(surroundings: DataFrame, word: str, pairs: np.ndarray) -> DataFram
 
 
 def _best_class(pairs: np.ndarray):
-    """Pandas UDF from a word's surroundings, packed with their counts, to the class that fits them best."""
+    """Arrow UDF from a word's surroundings, packed with their counts, to the class that fits them best."""
     size = len(pairs)
     totals = pairs.sum(axis=1) + 0.5 * size
     # The share of each class after a given one, over the class's size; and of each class before a given one.
@@ -242,16 +261,18 @@ def _best_class(pairs: np.ndarray):
     entered, left = after - np.log(totals), after.T
     entered, left = entered[:, 2:].copy(), left[:, 2:].copy()
 
-    @F.pandas_udf("int")
-    def best(surroundings: pd.Series) -> pd.Series:
-        out = []
-        for packed in surroundings:
-            around, n = packed >> 32, packed & 0xFFFFFFFF
-            if n.sum() < LEAST_COUNT:
-                out.append(1)
-            else:
-                out.append(2 + int(np.argmax(n @ (entered[around // size] + left[around % size]))))
-        return pd.Series(out, dtype="int32")
+    @F.arrow_udf("int")
+    def best(surroundings: pa.Array) -> pa.Array:
+        packed, places = surroundings.flatten().to_numpy(), surroundings.offsets.to_numpy()
+        places = places - places[0]
+        around, n = packed >> 32, packed & 0xFFFFFFFF
+        before, behind = around // size, around % size
+        counts = np.diff(np.append(0, np.cumsum(n))[places])
+        out = np.ones(len(counts), np.int32)
+        for i in np.flatnonzero(counts >= LEAST_COUNT):
+            at = slice(places[i], places[i + 1])
+            out[i] = 2 + np.argmax(n[at] @ (entered[before[at]] + left[behind[at]]))
+        return pa.array(out)
 
     return best
 
@@ -262,7 +283,8 @@ def _known_part(classes: np.ndarray, n_of: np.ndarray, spare: np.ndarray):
     @F.pandas_udf("struct<chain: binary, known: long, rare: long, alone: double, within: double>")
     def part(texts: pd.Series) -> pd.DataFrame:
         out = []
-        for ids in texts:
+        for text in texts:
+            ids = np.frombuffer(text, np.int32)
             own, known = classes[ids], ids[ids >= 0]
             own[ids < 0] = TAIL
             n, rare = n_of[known], own == 1
@@ -286,7 +308,7 @@ def _final_pairs(size: int):
 
     def counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = np.zeros(size * size, np.int64)
-        for part in parts:
+        for part in itertools.chain.from_iterable(map(_pieces, parts)):
             chain = _whole_chain(part["chain"], part["tail_class"])
             pairs += np.bincount(chain[:-1] * size + chain[1:], minlength=len(pairs))
         slots = np.flatnonzero(pairs)
@@ -309,7 +331,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     counts = stored(
         texts.where(~F.col("held_out"))
         .select("text")
-        .mapInPandas(_count_words, "word binary, n long")
+        .mapInArrow(_count_words, "word binary, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
     )
@@ -319,7 +341,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         counts.where((F.col("n") * AT_HAND >= total) & (F.col("word") != END)).orderBy(F.desc("n"), "word").toArrow()
     )
     ends = (counts.where(F.col("word") == END).first() or {"n": 0})["n"]
-    vocabulary = [END, *frequent["word"].to_pylist()]
+    vocabulary = pa.concat_arrays([pa.array([END]), *frequent["word"].chunks])
     n_of = np.concatenate([[ends], frequent["n"].to_numpy()])
     exchanged = int((n_of[1:] * EXCHANGED >= total).sum()) + 1
     size = class_count(distinct)
@@ -362,10 +384,12 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     spare = np.zeros(size)
     spare[1] = 0.5
 
+    # Hashing spares sorting every word of the tail; the lexicon's words are distinct, so its parts are even.
     tail = (
         spelled.select("row", F.posexplode("tail").alias("at", "word"))
-        .join(lexicon, "word", "left")
+        .join(lexicon.hint("shuffle_hash"), "word", "left")
         .fillna({"n": 0, "class": 1})
+        .repartition("row")
         .groupBy("row")
         .agg(F.array_sort(F.collect_list(F.struct("at", "class", "n"))).alias("t"))
     )

@@ -13,6 +13,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -157,6 +158,33 @@ def test_class_model_base_scores_and_held_out_gain(documents):
     assert sum(r["score"] for r in judged) > sum(r["base_score"] for r in judged) + 5 * len(judged)
 
 
+def test_words_are_counted_and_numbered_for_a_whole_batch_at_once(spark):
+    # Made-up texts: white space of all kinds, also at both ends, and bytes that are no valid text.
+    texts = [b"", b" \t", b" Ka\x0bko\x0c ", b"ka \xff\xfe\x85 K\x1co\r\nka", "\u00c9 \u00c9\u5b57 KA".encode()] * 80
+    vocabulary = [b"", b"ka", "\u00c9".encode()]
+    spelled = class_model._spelled(pa.array(vocabulary)).func
+
+    def work(size: int):
+        batch, events = pa.record_batch({"text": pa.array(texts[:size])}), []
+        sys.setprofile(lambda frame, event, argument: events.append(1) if event in ("call", "c_call") else None)
+        try:
+            return list(class_model._count_words(iter([batch]))), spelled(batch["text"]), events
+        finally:
+            sys.setprofile(None)
+
+    counted, found, events = work(400)
+    words = [text.lower().split() for text in texts]
+    counts = collections.Counter()
+    for part in counted:
+        counts.update(dict(zip(*(column.to_pylist() for column in part.columns))))
+    assert counts == collections.Counter(w for text in words for w in [*text, b""])
+    for text, row in zip(words, found.to_pylist(), strict=True):
+        assert np.frombuffer(row["ids"], np.int32).tolist() == [vocabulary.index(w) if w in vocabulary else -1 for w in text]
+        assert row["tail"] == [w for w in text if w not in vocabulary]
+    # More texts make longer arrays, not more steps in Python.
+    assert len(events) < len(work(200)[2]) + 20
+
+
 def test_words_join_the_class_that_fits_their_neighbours_best(spark):
     pick = np.random.default_rng(4)
     size, pairs = 7, pick.integers(0, 50, (7, 7))
